@@ -76,7 +76,8 @@ def _by_series_day(df: DataFrame) -> DataFrame:
 def _latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the latest received_at, then larger close, then larger
     volume (null lowest). Exact repeats collapse; any remaining tie is broken
-    by the other values so the result never depends on arrival order."""
+    by the other prices, then a present adjusted close over a missing one, so
+    the result never depends on arrival order."""
     winner = F.max(
         F.struct(
             "received_at", "close", "volume", "open", "high", "low",
