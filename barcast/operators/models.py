@@ -241,7 +241,11 @@ def knn_vote(split: DataFrame, features: Sequence[str], label: str = "next_direc
         train = pdf[pdf["role"] == "train"].sort_values("period")
         test = pdf[pdf["role"] == "test"]
         if len(train) < k or len(test) == 0:
-            return pd.DataFrame({"series": [], "period": [], "label": [], "prediction": [], "probability_up": []})
+            return pd.DataFrame({
+                "series": pd.Series([], dtype=object), "period": pd.Series([], dtype=object),
+                "label": pd.Series([], dtype="int32"), "prediction": pd.Series([], dtype="int32"),
+                "probability_up": pd.Series([], dtype="float64"),
+            })
         xt = train[feats].to_numpy(dtype=float)
         yt = train[label].to_numpy(dtype=float)
         order_rank = np.arange(len(train))

@@ -149,6 +149,14 @@ def _yearly_classifier(name: str, train: DataFrame):
 
 def walk_forward_validation(spark: SparkSession, root: str, k: int = 5,
                             models=WALK_FORWARD_MODELS) -> DataFrame:
+    """Walk-forward accuracy per (series, model, fold) on quarterly bars;
+    computed once per input and reused from the store."""
+    version = store.fingerprint(T.quotes(spark, root), params={"k": k, "models": list(models)})
+    return store.reuse(spark, "walk_forward_validation", version,
+                       lambda: _walk_forward_validation(spark, root, k, models))
+
+
+def _walk_forward_validation(spark: SparkSession, root: str, k: int, models) -> DataFrame:
     folds = S.walk_forward_folds(PF.quarterly_feature_table(spark, root), k).persist()
     flags = S.trainable_folds(folds)
     usable = folds.join(flags.where("trainable").select("series", "fold"), ["series", "fold"])
@@ -240,20 +248,34 @@ def _fold_accuracy(folded: DataFrame, fold_col: str, trees: int = 50) -> DataFra
     return out
 
 
+def _prepared_version(spark: SparkSession, root: str, **params) -> str:
+    return store.fingerprint(T.read_table(spark, root, "yearly_training_set"), params=params)
+
+
 def kfold_validation(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    folded = S.kfold_folds(prepared_rows(spark, root), k)
-    return _fold_accuracy(folded, "fold").select(
-        "series", F.col("fold").cast("int"), "test_rows", "accuracy"
-    )
+    def build():
+        folded = S.kfold_folds(prepared_rows(spark, root), k)
+        return _fold_accuracy(folded, "fold").select(
+            "series", F.col("fold").cast("int"), "test_rows", "accuracy"
+        )
+    return store.reuse(spark, "kfold_validation", _prepared_version(spark, root, k=k), build)
 
 
 def loo_validation(spark: SparkSession, root: str) -> DataFrame:
-    folded = S.loo_folds(prepared_rows(spark, root))
-    return _fold_accuracy(folded, "fold").select("series", F.col("fold").cast("int"), "accuracy")
+    def build():
+        folded = S.loo_folds(prepared_rows(spark, root))
+        return _fold_accuracy(folded, "fold").select("series", F.col("fold").cast("int"), "accuracy")
+    return store.reuse(spark, "loo_validation", _prepared_version(spark, root), build)
 
 
 def bootstrap_validation(spark: SparkSession, root: str, b: int = 100, seed: int = 42,
                          trees: int = 50) -> DataFrame:
+    version = _prepared_version(spark, root, b=b, seed=seed, trees=trees)
+    return store.reuse(spark, "bootstrap_validation", version,
+                       lambda: _bootstrap_validation(spark, root, b, seed, trees))
+
+
+def _bootstrap_validation(spark: SparkSession, root: str, b: int, seed: int, trees: int) -> DataFrame:
     """Out-of-bag accuracy per series and replicate: replicate r's forest is
     fitted on all series' rows weighted by their draw counts and scores each
     series' undrawn rows. Replicates without out-of-bag rows are skipped."""
@@ -332,10 +354,3 @@ def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
     return MT.classification_metrics(scored, by=("feature_set",)).select(
         "feature_set", "series", "rows", "accuracy", "f1"
     )
-
-
-def importance_rows(spark: SparkSession, model_name: str, model, features) -> DataFrame:
-    pairs = MO.feature_importances(model, features)
-    df = spark.createDataFrame([(model_name, f, v) for f, v in pairs],
-                               "model string, feature string, importance double")
-    return df

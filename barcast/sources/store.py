@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,12 @@ STORE_SETTING = "barcast.store.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named by the session."""
+    """The cluster's shared checkpoint folder, as named by the session.
+
+    A local-mode session without one (a notebook or a test on one machine)
+    gets a fresh temporary folder; on a cluster the setting is required,
+    because a machine-local folder is not shared between executors.
+    """
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir", None)
     if d:
@@ -33,6 +39,9 @@ def shared_dir(spark: SparkSession) -> str:
     d = sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or barcast.store.dir) on the session"
     )
@@ -144,3 +153,14 @@ def latest_version(spark: SparkSession, name: str):
         if best is None or int(seq_text) > best[0]:
             best = (int(seq_text), fp, path)
     return best
+
+
+def reuse(spark: SparkSession, name: str, version: str, build) -> DataFrame:
+    """The stored table `name` for this input version, built and written
+    first if no complete copy exists. Expensive results (validation folds,
+    for one) are computed once per input and shared by every job that
+    summarises them."""
+    path = version_path(spark, name, version)
+    if not is_complete(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
