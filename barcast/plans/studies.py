@@ -38,6 +38,12 @@ def _overall_classification(scored: DataFrame) -> DataFrame:
     return MT.classification_metrics(scored).where(F.col("series") == "*")
 
 
+def _regressor_name(model):
+    """Regressors share family names with classifiers ('forest', 'boosted');
+    in a table keyed by model the regressors are named by their task."""
+    return F.when(model == "ridge", model).otherwise(F.concat(model, F.lit("_return")))
+
+
 def commodity_model_study(spark: SparkSession, root: str) -> DataFrame:
     """Three regressors and seven classifiers (logistic, svm and knn on
     z-scores), each with and without the gold and currency inputs."""
@@ -51,7 +57,7 @@ def commodity_model_study(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for name in sets:
         reg = _overall_regression(res[("reg", name)]).select(
-            "model", F.lit(name).alias("feature_set"), F.col("rows").alias("test_rows"), "mae", "rmse",
+            _regressor_name(F.col("model")).alias("model"), F.lit(name).alias("feature_set"), F.col("rows").alias("test_rows"), "mae", "rmse",
             F.lit(None).cast("double").alias("accuracy"), F.lit(None).cast("double").alias("f1"))
         cls = _overall_classification(res[("cls", name)]).select(
             "model", F.lit(name).alias("feature_set"), F.col("rows").alias("test_rows"),
