@@ -164,29 +164,36 @@ def _add_months(d: dt.date, n: int) -> dt.date:
 
 
 def macro_nowcast(macro_quotes: DataFrame, last_close: DataFrame, macro: DataFrame,
-                  as_of: dt.date) -> DataFrame:
-    """One row for month M = as_of's month: each symbol's month-to-date change
-    against the level of M-1 (0 when M has no close yet, null when M-1 has no
-    level), and the change of M-1 from the macro table."""
+                  as_of: dt.date) -> dict:
+    """The six macro inputs of month M = as_of's month, shared by every series.
+
+    x_change_pct compares each symbol's latest close before as_of within M
+    with its level in M-1 (0 when M has no close yet, null when M-1 has no
+    level); prev_x_change_pct is M-1's change in the macro table. Each is a
+    small aggregate (a few rows per symbol) read back as numbers.
+    """
     m0 = _month_start(as_of)
     m1 = _add_months(m0, -1)
     mtd = _month_to_date_close(macro_quotes, m0, as_of)
     base = last_close.where(F.col("period") == F.lit(m1)).select("series", F.col("close").alias("_base"))
-    per_symbol = base.join(mtd, "series", "left").select(
-        "series",
+    change = (
         F.when(F.col("_base").isNull(), F.lit(None).cast("double"))
         .when(F.col("_now").isNull(), F.lit(0.0))
-        .otherwise(C.change_pct(F.col("_now"), F.col("_base"))).alias("change"),
+        .otherwise(C.change_pct(F.col("_now"), F.col("_base")))
     )
-    row = per_symbol.groupBy().agg(*[
-        F.max(F.when(F.col("series") == sym, F.col("change"))).alias(f"{name}_change_pct")
+    now = base.join(mtd, "series", "left").agg(*[
+        F.max(F.when(F.col("series") == sym, change)).alias(f"{name}_change_pct")
         for sym, name in M.MACRO_SYMBOLS.items()
-    ]).withColumn("period", F.lit(m0))
-    prev = macro.where(F.col("period") == F.lit(m1)).select(
-        F.lit(m0).alias("period"),
-        *[F.col(f"{name}_change_pct").alias(f"prev_{name}_change_pct") for name in M.MACRO_SYMBOLS.values()],
-    )
-    return row.join(prev, "period", "left")
+    ]).first()
+    prev = macro.where(F.col("period") == F.lit(m1)).agg(*[
+        F.max(f"{name}_change_pct").alias(f"prev_{name}_change_pct")
+        for name in M.MACRO_SYMBOLS.values()
+    ]).first()
+    values = {}
+    for row in (now, prev):
+        if row is not None:
+            values.update(row.asDict())
+    return values
 
 
 def _month_to_date_close(macro_quotes: DataFrame, m0: dt.date, as_of: dt.date) -> DataFrame:
@@ -236,8 +243,12 @@ def nowcast_from(daily: DataFrame, monthly: DataFrame, macro_quotes: DataFrame,
         F.when(F.col("_c12").isNotNull(), C.change_pct(F.col("close"), F.col("_c12")))
         .otherwise(F.col("_last.trailing_return_pct")).alias("trailing_return_pct"),
     )
-    macro_row = macro_nowcast(macro_quotes, last_close, macro, as_of)
-    return features.join(F.broadcast(macro_row), "period", "left").select(*NOWCAST_COLUMNS)
+    # The macro inputs are the same for every series: one row of six numbers,
+    # read once and attached as literals.
+    known = macro_nowcast(macro_quotes, last_close, macro, as_of)
+    macro_cols = [c for c in NOWCAST_COLUMNS if c.endswith("_change_pct")]
+    values = {c: F.lit(known.get(c)).cast("double") for c in macro_cols}
+    return features.withColumns(values).select(*NOWCAST_COLUMNS)
 
 
 def nowcast_features(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
