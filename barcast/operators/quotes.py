@@ -1,12 +1,11 @@
 """Quote validation, version merge and the daily roll-up.
 
-The quote feed is the large table. Its three steps (pick the latest version
-of each (series, ts, source), roll intraday rows up to a day per source, and
-keep one source per day) all group on keys that contain (series, day). The
-rows are therefore hash-partitioned once on (series, day) and every later
-step reuses that partitioning: one shuffle for the whole daily roll-up. A
-series is split across days, so a hot series such as an index with intraday
-rows spreads over many partitions instead of landing in one task.
+The quote feed is the large table. The version merge groups on
+(series, ts, source), a key that only repeats and restatements share, so its
+shuffle is even however many rows one series or one day holds. The day
+roll-up then aggregates per (series, day) with every aggregate combined
+map-side: the intraday rows of a busy index collapse to one partial row per
+map task before the second, small shuffle.
 """
 
 from __future__ import annotations
@@ -27,6 +26,9 @@ DAILY_COLUMNS = [
 # Source preference when a day is delivered by several feeds, best first.
 SOURCE_PRIORITY = ("exchange_eod", "vendor_eod", "index_snap")
 
+# Name reported for a day whose only rows come from feeds outside that list.
+OTHER_SOURCE = "other"
+
 REASONS = ("no_close", "non_positive", "high_below_low", "outside_range")
 
 
@@ -68,11 +70,6 @@ def accepted_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.select(*QUOTE_COLUMNS).where(reason.isNull())
 
 
-def _by_series_day(df: DataFrame) -> DataFrame:
-    """Hash-partition on (series, day) so the daily steps share one shuffle."""
-    return df.withColumn("day", F.to_date("ts")).repartition("series", "day")
-
-
 def _latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the latest received_at, then larger close, then larger
     volume (null lowest). Exact repeats collapse; any remaining tie is broken
@@ -96,63 +93,83 @@ def upsert_quote_versions(quotes: DataFrame) -> DataFrame:
     """Latest version per (series, ts, source) among accepted quote rows.
 
     The winner is a pure function of the set of rows, so merging batches in
-    any order, or re-running a merge, gives the same table.
+    any order, or re-running a merge, gives the same table. The shuffle is
+    keyed by (series, ts, source): only repeats and restatements share a key.
     """
-    rows = _by_series_day(accepted_quotes(quotes))
-    merged = _latest_versions(rows, ["series", "day", "ts", "source"])
+    merged = _latest_versions(accepted_quotes(quotes), ["series", "ts", "source"])
     return merged.select(*QUOTE_COLUMNS)
 
 
-def _first_valid(value: str, order: str = "ts") -> Column:
-    """Value at the smallest `order` among rows where the value is not null."""
-    v = nan_to_null(value)
-    return F.min_by(v, F.when(v.isNotNull(), F.col(order)))
+def _source_rank() -> Column:
+    rank = F.lit(len(SOURCE_PRIORITY))
+    for i, src in reversed(list(enumerate(SOURCE_PRIORITY))):
+        rank = F.when(F.col("source") == src, F.lit(i)).otherwise(rank)
+    return rank
 
 
-def _last_valid(value: str, order: str = "ts") -> Column:
-    v = nan_to_null(value)
-    return F.max_by(v, F.when(v.isNotNull(), F.col(order)))
+def _per_source(i: int) -> list[Column]:
+    """Day aggregates of the rows of source rank i, each over non-null values."""
+    mine = F.col("_rank") == i
 
+    def first(c):
+        v = nan_to_null(c)
+        return F.min_by(v, F.when(mine & v.isNotNull(), F.col("ts")))
 
-def _source_rank() -> Column:
-    rank = F.lit(len(SOURCE_PRIORITY))
-    for i, s in reversed(list(enumerate(SOURCE_PRIORITY))):
-        rank = F.when(F.col("source") == s, F.lit(i)).otherwise(rank)
-    return rank
+    def last(c):
+        v = nan_to_null(c)
+        return F.max_by(v, F.when(mine & v.isNotNull(), F.col("ts")))
+
+    return [
+        F.max(mine).alias(f"_has{i}"),
+        first("open").alias(f"_open{i}"),
+        F.max(F.when(mine, nan_to_null("high"))).alias(f"_high{i}"),
+        F.min(F.when(mine, nan_to_null("low"))).alias(f"_low{i}"),
+        last("close").alias(f"_close{i}"),
+        F.sum(F.when(mine, F.col("volume"))).alias(f"_volume{i}"),
+        last("adj_close").alias(f"_adj_close{i}"),
+    ]
 
 
 def roll_up_days(versions: DataFrame) -> DataFrame:
-    """Per (series, day, source): first open, last close, max high, min low,
-    summed volume and last adjusted close, each over non-null values; then one
-    source per (series, day) by preference. Input must carry `day`."""
-    per_source = versions.groupBy("series", "day", "source").agg(
-        _first_valid("open").alias("open"),
-        F.max(nan_to_null("high")).alias("high"),
-        F.min(nan_to_null("low")).alias("low"),
-        _last_valid("close").alias("close"),
-        F.sum("volume").alias("volume"),
-        _last_valid("adj_close").alias("adj_close"),
-    )
-    best = per_source.groupBy("series", "day").agg(
-        F.min_by(
-            F.struct("open", "high", "low", "close", "volume", "adj_close", "source"),
-            F.struct(_source_rank(), F.col("source")),
-        ).alias("b")
-    )
-    return best.select(
+    """One bar per (series, day): per source, first open, last close, max high,
+    min low, summed volume and last adjusted close over non-null values; the
+    bar of the most preferred source present is kept.
+
+    A single aggregate keyed by (series, day) with one set of conditional
+    aggregates per source rank. Every aggregate combines map-side, so the
+    intraday rows of a busy day collapse before the shuffle and no day's rows
+    ever meet in one task. Sources outside the known list share the last rank
+    and are reported as 'other'; only fixed-width values are aggregated, so
+    the aggregate is hash-based.
+    """
+    ranks = range(len(SOURCE_PRIORITY) + 1)
+    rows = versions.withColumn("day", F.to_date("ts")).withColumn("_rank", _source_rank())
+    agg = rows.groupBy("series", "day").agg(*[a for i in ranks for a in _per_source(i)])
+
+    def pick(field):
+        out = F.lit(None)
+        for i in reversed(ranks):
+            out = F.when(F.col(f"_has{i}"), F.col(f"_{field}{i}")).otherwise(out)
+        return out.alias(field)
+
+    names = [*SOURCE_PRIORITY, OTHER_SOURCE]
+    source = F.lit(None).cast("string")
+    for i in reversed(ranks):
+        source = F.when(F.col(f"_has{i}"), F.lit(names[i])).otherwise(source)
+    return agg.select(
         "series",
         F.col("day").cast("timestamp_ntz").alias("ts"),
-        *[F.col(f"b.{c}").alias(c) for c in
-          ("open", "high", "low", "close", "volume", "adj_close", "source")],
+        pick("open"), pick("high"), pick("low"), pick("close"), pick("volume"),
+        pick("adj_close"), source.alias("source"),
     )
 
 
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """One OHLCV bar per series and trading day from the latest accepted quotes.
 
-    Plan: narrow validation filter, one exchange on (series, day), then three
-    aggregations that all reuse that partitioning.
+    Plan: a narrow validation filter; the version merge, shuffled on
+    (series, ts, source); then the day roll-up, partially aggregated before
+    its shuffle on (series, day).
     """
-    rows = _by_series_day(accepted_quotes(quotes))
-    versions = _latest_versions(rows, ["series", "day", "ts", "source"])
+    versions = _latest_versions(accepted_quotes(quotes), ["series", "ts", "source"])
     return roll_up_days(versions)

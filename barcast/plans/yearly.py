@@ -280,7 +280,7 @@ def _bootstrap_validation(spark: SparkSession, root: str, b: int, seed: int, tre
     fitted on all series' rows weighted by their draw counts and scores each
     series' undrawn rows. Replicates without out-of-bag rows are skipped."""
     rows = prepared_rows(spark, root)
-    samples = S.bootstrap_samples(rows, b, seed).join(rows, ["series", "period"]).persist()
+    samples = S.bootstrap_samples(rows, b, seed).persist()
 
     def one(r: int):
         rep = samples.where(F.col("replicate") == r)
