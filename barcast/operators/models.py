@@ -35,6 +35,12 @@ from pyspark.sql import functions as F
 
 SEED = 42
 
+# Training rows per partition handed to a fit. Model inputs are bars (a few
+# doubles per series and period), so this keeps partitions of a few MB: a
+# small table fits in one task instead of paying scheduling on many, and a
+# large one still spreads over proportionally many.
+ROWS_PER_FIT_PARTITION = 100_000
+
 REGRESSORS = ("ridge", "forest", "boosted")
 CLASSIFIERS = ("logistic", "forest", "boosted", "svm", "knn", "tree", "naive_bayes")
 POOLED_CLASSIFIERS = ("logistic", "forest", "boosted", "svm", "tree")
@@ -71,7 +77,7 @@ def ridge_estimator(train: DataFrame, label: str, alpha: float = 1.0) -> LinearR
 def forest_regressor(label: str, trees: int = 100) -> RandomForestRegressor:
     return RandomForestRegressor(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=30,
-        featureSubsetStrategy="all", seed=SEED, minInstancesPerNode=1,
+        featureSubsetStrategy="all", seed=SEED, minInstancesPerNode=1, cacheNodeIds=True,
     )
 
 
@@ -79,7 +85,7 @@ def boosted_regressor(label: str, rounds: int = 100, depth: int = 6,
                       step: float = 0.3) -> GBTRegressor:
     return GBTRegressor(
         featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth,
-        stepSize=step, lossType="squared", seed=SEED,
+        stepSize=step, lossType="squared", seed=SEED, cacheNodeIds=True,
     )
 
 
@@ -110,7 +116,7 @@ def logistic_estimator(train: DataFrame, label: str, c: float = 1.0,
 def forest_classifier(label: str, trees: int = 100) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=30,
-        featureSubsetStrategy="sqrt", impurity="gini", seed=SEED,
+        featureSubsetStrategy="sqrt", impurity="gini", seed=SEED, cacheNodeIds=True,
     )
 
 
@@ -118,13 +124,14 @@ def boosted_classifier(label: str, rounds: int = 100, depth: int = 6,
                        step: float = 0.3) -> GBTClassifier:
     return GBTClassifier(
         featuresCol="features", labelCol=label, maxIter=rounds, maxDepth=depth,
-        stepSize=step, lossType="logistic", seed=SEED,
+        stepSize=step, lossType="logistic", seed=SEED, cacheNodeIds=True,
     )
 
 
 def tree_classifier(label: str) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol="features", labelCol=label, maxDepth=30, impurity="gini", seed=SEED,
+        cacheNodeIds=True,
     )
 
 
@@ -140,10 +147,18 @@ def classifier(name: str, train: DataFrame, label: str, rounds: int = 100, depth
     raise ValueError(f"unknown pooled classifier {name}")
 
 
+def sized_for_fit(train: DataFrame) -> DataFrame:
+    """Coalesce training rows to one partition per ROWS_PER_FIT_PARTITION.
+    Iterative learners run one job per tree level or iteration, so fewer,
+    fuller partitions cut per-task overhead without a shuffle."""
+    n = train.count()
+    return train.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION)))
+
+
 def fit(train: DataFrame, features: Sequence[str], estimator) -> PipelineModel:
     """Assemble the named inputs and fit; the fitted pipeline keeps the
     feature list, so a saved model carries it."""
-    return _pipeline(features, estimator).fit(train)
+    return _pipeline(features, estimator).fit(sized_for_fit(train))
 
 
 def score_regression(model: PipelineModel, rows: DataFrame, label: str, keep=("series", "period")) -> DataFrame:
@@ -214,7 +229,7 @@ class FourierSVM:
         n = train.count()
         svc = LinearSVC(featuresCol="features", labelCol=self.label,
                         regParam=1.0 / (self.c * max(n, 1)), maxIter=100, standardization=False)
-        mapped = self._map(train).cache()
+        mapped = self._map(sized_for_fit(train)).cache()
         try:
             self.model = svc.fit(mapped)
         finally:
