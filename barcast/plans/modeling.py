@@ -186,7 +186,7 @@ def gaussian_nb_direction_model(spark: SparkSession, root: str) -> DataFrame:
 def scored_regressors(split: DataFrame, features: Sequence[str], models=MO.REGRESSORS) -> DataFrame:
     """Test rows of every regressor, fitted concurrently, with a model column."""
     results = run_all({
-        m: (lambda m=m: fit_regressor(split, m, features)[1].withColumn("model", F.lit(m)))
+        m: (lambda m=m: _materialise(fit_regressor(split, m, features)[1].withColumn("model", F.lit(m))))
         for m in models
     })
     out = None
@@ -212,15 +212,22 @@ def scored_classifiers(split: DataFrame, features: Sequence[str], models=MO.CLAS
     return out
 
 
+def _scored_once(split: DataFrame, score) -> DataFrame:
+    """Score with `split` persisted for the job's many fits, then release it."""
+    split = split.persist()
+    try:
+        return _materialise(score(split))
+    finally:
+        split.unpersist()
+
+
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    split = monthly_split(spark, root).persist()
-    scored = _materialise(scored_regressors(split, MONTHLY_OHLC))
+    scored = _scored_once(monthly_split(spark, root), lambda s: scored_regressors(s, MONTHLY_OHLC))
     return MT.regression_metrics(scored).select("series", "model", "rows", "mae", "rmse")
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
-    split = monthly_split(spark, root).persist()
-    scored = _materialise(scored_classifiers(split, MONTHLY_OHLC))
+    scored = _scored_once(monthly_split(spark, root), lambda s: scored_classifiers(s, MONTHLY_OHLC))
     return MT.classification_metrics(scored).select(
         "series", "model", "rows", "tn", "fp", "fn", "tp", "accuracy", "f1"
     )
@@ -228,16 +235,14 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_regressors(spark: SparkSession, root: str, features: str = "monthly_ohlc") -> DataFrame:
     split, cols = feature_split(spark, root, features)
-    split = split.persist()
-    scored = _materialise(scored_regressors(split, cols))
+    scored = _scored_once(split, lambda s: scored_regressors(s, cols))
     return MT.regression_metrics(scored).select("model", "series", "rows", "mae", "rmse")
 
 
 def compare_classifiers(spark: SparkSession, root: str, features: str = "monthly_ohlc",
                         scaled: bool = False) -> DataFrame:
     split, cols = feature_split(spark, root, features)
-    split = split.persist()
-    scored = _materialise(scored_classifiers(split, cols, scaled=scaled))
+    scored = _scored_once(split, lambda s: scored_classifiers(s, cols, scaled=scaled))
     return MT.classification_metrics(scored).select("model", "series", "rows", "accuracy", "f1")
 
 
@@ -246,9 +251,10 @@ def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     the labels of every test month."""
     split = monthly_split(spark, root).persist()
     res = run_all({
-        "return": lambda: fit_regressor(split, "boosted", MONTHLY_OHLC)[1],
-        "direction": lambda: fit_classifier(split, "boosted", MONTHLY_OHLC)[1],
+        "return": lambda: _materialise(fit_regressor(split, "boosted", MONTHLY_OHLC)[1]),
+        "direction": lambda: _materialise(fit_classifier(split, "boosted", MONTHLY_OHLC)[1]),
     })
+    split.unpersist()
     ret = res["return"].select(
         "series", "period", F.lit("return").alias("target"), "label", "prediction",
         F.lit(None).cast("boolean").alias("correct"),

@@ -54,6 +54,7 @@ def commodity_model_study(spark: SparkSession, root: str) -> DataFrame:
         tasks[("reg", name)] = lambda cols=cols: MD._materialise(MD.scored_regressors(split, cols))
         tasks[("cls", name)] = lambda cols=cols: MD._materialise(MD.scored_classifiers(split, cols, scaled=True))
     res = run_all(tasks, workers=4)
+    split.unpersist()
     out = None
     for name in sets:
         reg = _overall_regression(res[("reg", name)]).select(
@@ -82,6 +83,8 @@ def macro_phase_comparison(spark: SparkSession, root: str) -> DataFrame:
         ("cls", "base"): lambda: MD._materialise(MD.scored_classifiers(base_split, MONTHLY_OHLC)),
         ("cls", "macro"): lambda: MD._materialise(MD.scored_classifiers(macro_split, MONTHLY_MACRO)),
     }, workers=4)
+    for df in (joined, base_split, macro_split):
+        df.unpersist()
 
     def long(phase, kind):
         if kind == "reg":
@@ -106,6 +109,12 @@ def macro_phase_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _yearly_refit(spark: SparkSession, root: str):
+    split, _, models = Y._yearly_models(spark, root)
+    split.unpersist()
+    return models["refit"]
+
+
 def feature_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Normalised impurity importances of the monthly forest and boosted
     direction models and the yearly refit forest, ranked ascending."""
@@ -113,8 +122,9 @@ def feature_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
     res = run_all({
         "forest_direction": lambda: MD.fit_classifier(split, "forest", MONTHLY_OHLC)[0],
         "boosted_direction": lambda: MD.fit_classifier(split, "boosted", MONTHLY_OHLC)[0],
-        "forest_yearly": lambda: Y._yearly_models(spark, root)[2]["refit"],
+        "forest_yearly": lambda: _yearly_refit(spark, root),
     })
+    split.unpersist()
     lists = {
         "forest_direction": MONTHLY_OHLC, "boosted_direction": MONTHLY_OHLC,
         "forest_yearly": YEARLY_STRUCTURAL,
@@ -165,25 +175,32 @@ def approx_knn_direction(spark: SparkSession, root: str, k: int = 5, bucket_leng
 
 
 def yearly_research_run(spark: SparkSession, root: str) -> DataFrame:
-    """The research run end to end, reported as one long table of results:
-    history rows per series, walk-forward mean accuracy per model, ablation
-    accuracy per feature set, and each series' forecast and vote spread."""
-    history = PF.build_daily_history(spark, root)
+    """The research run end to end, reported as one long table of results.
+
+    Landed files and the quote feed are spliced into one written daily
+    history; every later step reads that history: yearly and quarterly
+    features, walk-forward mean accuracy per model, ablation accuracy per
+    feature set, and each series' forecast and tree-vote spread.
+    """
+    history = PF.build_daily_history(spark, root).persist()
     hist = history.groupBy("series").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("history_rows").alias("step"), "series", F.lit(None).cast("string").alias("item"), "value")
-    wf = MT.leaderboard(Y.walk_forward_validation(spark, root).where("trainable")).select(
+    folds = Y._walk_forward_validation(spark, root, 5, Y.WALK_FORWARD_MODELS, daily=history)
+    wf = MT.leaderboard(folds.where("trainable")).select(
         F.lit("walk_forward_mean_accuracy").alias("step"), "series", F.col("model").alias("item"),
         F.col("mean_accuracy").alias("value"))
-    ab = Y.feature_ablation(spark, root).select(
+    ab = Y.feature_ablation(spark, root, daily=history).select(
         F.lit("ablation_accuracy").alias("step"), "series", F.col("feature_set").alias("item"),
         F.col("accuracy").alias("value"))
-    fc = Y.forecast_next_year(spark, root).select(
+    fc = Y.forecast_next_year(spark, root, daily=history).select(
         F.lit("forecast_bullish_pct").alias("step"), "series", F.col("direction").alias("item"),
         F.col("bullish_pct").alias("value"))
-    tv = Y.tree_vote_interval(spark, root)
+    tv = Y.tree_vote_interval(spark, root, daily=history)
     tvl = tv.select("series", F.explode(F.array(
         F.struct(F.lit("p5_up").alias("item"), F.col("p5_up").alias("value")),
         F.struct(F.lit("mean_up").alias("item"), F.col("mean_up").alias("value")),
         F.struct(F.lit("p95_up").alias("item"), F.col("p95_up").alias("value")),
     )).alias("v")).select(F.lit("tree_vote").alias("step"), "series", "v.item", "v.value")
-    return hist.unionByName(wf).unionByName(ab).unionByName(fc).unionByName(tvl)
+    out = MD._materialise(hist.unionByName(wf).unionByName(ab).unionByName(fc).unionByName(tvl))
+    history.unpersist()
+    return out

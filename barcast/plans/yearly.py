@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.formats import year_span
+from barcast.operators import bars as B
 from barcast.operators import features as FT
 from barcast.operators import metrics as MT
 from barcast.operators import models as MO
@@ -28,9 +29,23 @@ LABEL = "next_direction"
 
 # Training and forecast --------------------------------------------------------
 
-def _yearly_models(spark: SparkSession, root: str):
-    """Holdout and refit forests on the yearly table; both are saved."""
-    table = PF.yearly_feature_table(spark, root)
+def _yearly_table(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
+    if daily is None:
+        return PF.yearly_feature_table(spark, root)
+    return FT.yearly_feature_table(B.yearly_bars(daily))
+
+
+def _quarterly_table(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
+    if daily is None:
+        return PF.quarterly_feature_table(spark, root)
+    return FT.yearly_feature_table(B.quarterly_bars(daily))
+
+
+def _yearly_models(spark: SparkSession, root: str, daily: DataFrame | None = None):
+    """Holdout and refit forests on the yearly table (from the quote feed, or
+    from `daily` bars when given). The split comes back persisted; callers
+    release it."""
+    table = _yearly_table(spark, root, daily)
     split = S.chronological_split(table).persist()
     data = MO.usable(split, YEARLY_STRUCTURAL, LABEL)
     train = data.where(F.col("role") == "train")
@@ -67,20 +82,22 @@ def train_yearly_direction_model(spark: SparkSession, root: str, persist: bool =
     return metrics
 
 
-def forecast_rows(spark: SparkSession, root: str) -> DataFrame:
+def forecast_rows(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
     """Each series' latest yearly row before the last-row drop (no label, never
     trained on); none when the latest year itself was dropped for nulls."""
-    bars = PF.yearly_bars(spark, root)
+    bars = PF.yearly_bars(spark, root) if daily is None else B.yearly_bars(daily)
     cand = FT.yearly_candidates(bars).where(F.col(LABEL).isNull())
     last = bars.groupBy("series").agg(F.max("period").alias("_last"))
     return cand.join(last, "series").where(F.col("period") == F.col("_last")).drop("_last")
 
 
-def forecast_next_year(spark: SparkSession, root: str, model=None) -> DataFrame:
+def forecast_next_year(spark: SparkSession, root: str, model=None,
+                       daily: DataFrame | None = None) -> DataFrame:
     if model is None:
-        _, _, models = _yearly_models(spark, root)
+        split, _, models = _yearly_models(spark, root, daily)
+        split.unpersist()
         model = models["refit"]
-    rows = forecast_rows(spark, root)
+    rows = forecast_rows(spark, root, daily)
     scored = model.transform(rows)
     bull = vector_to_array("probability")[1] * F.lit(100.0)
     return scored.select(
@@ -93,14 +110,15 @@ def forecast_next_year(spark: SparkSession, root: str, model=None) -> DataFrame:
     )
 
 
-def tree_vote_interval(spark: SparkSession, root: str) -> DataFrame:
+def tree_vote_interval(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
     """Every tree's P(up) for each series' forecast row, with their mean and
     5th and 95th percentiles. The trees score in one projection: each tree's
     output columns get their own names, then the votes are exploded and
     aggregated per series."""
-    _, _, models = _yearly_models(spark, root)
+    split, _, models = _yearly_models(spark, root, daily)
+    split.unpersist()
     refit = models["refit"]
-    assembled = refit.stages[0].transform(forecast_rows(spark, root))
+    assembled = refit.stages[0].transform(forecast_rows(spark, root, daily))
     forest = refit.stages[-1]
     out = assembled
     vote_cols = []
@@ -156,8 +174,9 @@ def walk_forward_validation(spark: SparkSession, root: str, k: int = 5,
                        lambda: _walk_forward_validation(spark, root, k, models))
 
 
-def _walk_forward_validation(spark: SparkSession, root: str, k: int, models) -> DataFrame:
-    folds = S.walk_forward_folds(PF.quarterly_feature_table(spark, root), k).persist()
+def _walk_forward_validation(spark: SparkSession, root: str, k: int, models,
+                             daily: DataFrame | None = None) -> DataFrame:
+    folds = S.walk_forward_folds(_quarterly_table(spark, root, daily), k).persist()
     flags = S.trainable_folds(folds)
     usable = folds.join(flags.where("trainable").select("series", "fold"), ["series", "fold"])
 
@@ -185,7 +204,9 @@ def _walk_forward_validation(spark: SparkSession, root: str, k: int, models) ->
         "series", "model", F.col("fold").cast("int"), "trainable", "test_rows",
         F.when(F.col("trainable"), F.col("accuracy")).alias("accuracy"),
     )
-    return _materialise(out)
+    out = _materialise(out)
+    folds.unpersist()
+    return out
 
 
 def _grid(flags: DataFrame, models) -> DataFrame:
@@ -242,6 +263,7 @@ def _fold_accuracy(folded: DataFrame, fold_col: str, trees: int = 50) -> DataFra
         ).withColumn(fold_col, F.lit(f)))
 
     results = run_all({f: (lambda f=f: one(f)) for f in values})
+    folded.unpersist()
     out = None
     for f in values:
         out = results[f] if out is None else out.unionByName(results[f])
@@ -295,6 +317,7 @@ def _bootstrap_validation(spark: SparkSession, root: str, b: int, seed: int, tre
         ).withColumn("replicate", F.lit(r)))
 
     results = run_all({r: (lambda r=r: one(r)) for r in range(1, b + 1)})
+    samples.unpersist()
     out = None
     for r in range(1, b + 1):
         out = results[r] if out is None else out.unionByName(results[r])
@@ -334,10 +357,10 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 # Ablation and importance --------------------------------------------------------
 
-def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
+def feature_ablation(spark: SparkSession, root: str, daily: DataFrame | None = None) -> DataFrame:
     """One boosted model (100 rounds, depth 3) per yearly feature set on the
     same quarterly split."""
-    split = S.chronological_split(PF.quarterly_feature_table(spark, root)).persist()
+    split = S.chronological_split(_quarterly_table(spark, root, daily)).persist()
 
     def one(name: str):
         cols = YEARLY_FEATURE_SETS[name]
@@ -348,6 +371,7 @@ def feature_ablation(spark: SparkSession, root: str) -> DataFrame:
         return _materialise(MO.score_classification(model, test, LABEL).withColumn("feature_set", F.lit(name)))
 
     results = run_all({n: (lambda n=n: one(n)) for n in YEARLY_FEATURE_SETS})
+    split.unpersist()
     scored = None
     for n in YEARLY_FEATURE_SETS:
         scored = results[n] if scored is None else scored.unionByName(results[n])
