@@ -173,3 +173,40 @@ def daily_bars(quotes: DataFrame) -> DataFrame:
     """
     versions = _latest_versions(accepted_quotes(quotes), ["series", "ts", "source"])
     return roll_up_days(versions)
+
+
+def quarantine_counts(quotes: DataFrame) -> DataFrame:
+    """Rejected quote rows per reason and series: the feed's data-quality
+    report. One aggregate with a map-side step."""
+    reason = quarantine_reason(F.col("open"), F.col("high"), F.col("low"), F.col("close"))
+    return (
+        quotes.select("series", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy("reason", "series")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def source_overlap(quotes: DataFrame) -> DataFrame:
+    """Days delivered by both the exchange and the vendor feed, per series and
+    year: how many, on how many the closes differ, and the median ratio of
+    exchange to vendor volume (near 1000 when the vendor reports thousands).
+
+    Both feeds are reduced to their latest version per day first; the two
+    sides then meet in one equi-join on (series, ts), each side one row per
+    series and day.
+    """
+    versions = _latest_versions(accepted_quotes(quotes), ["series", "ts", "source"])
+
+    def side(src, suffix):
+        return versions.where(F.col("source") == src).select(
+            "series", "ts", F.col("close").alias(f"close_{suffix}"), F.col("volume").alias(f"volume_{suffix}")
+        )
+
+    both = side("exchange_eod", "x").join(side("vendor_eod", "v"), ["series", "ts"], "inner")
+    ratio = F.try_divide(F.col("volume_x").cast("double"), F.col("volume_v").cast("double"))
+    return both.groupBy("series", F.year("ts").alias("year")).agg(
+        F.count(F.lit(1)).alias("overlap_days"),
+        F.count_if(F.col("close_x") != F.col("close_v")).alias("close_differs"),
+        F.percentile_approx(ratio, 0.5, 10000).alias("median_volume_ratio"),
+    )

@@ -78,6 +78,14 @@ def merge_into_history(arriving: DataFrame, name: str = "quote_history") -> Data
     return spark.read.parquet(path)
 
 
+def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.quarantine_counts(T.quotes(spark, root))
+
+
+def source_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return Q.source_overlap(T.quotes(spark, root))
+
+
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     return load_daily(spark, root)
 

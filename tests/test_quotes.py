@@ -122,3 +122,26 @@ def test_validation_keeps_every_row(spark, odd):
     assert v.count() == q.count()
     accepted = v.where(F.col("status") == "accepted").count()
     assert accepted == len(duck(odd, S.ACCEPTED_QUOTES_SQL))
+
+
+def test_quarantine_counts_match_verdicts(spark, odd):
+    q = T.quotes(spark, odd)
+    got = {(r["reason"], r["series"]): r["rows"] for r in Q.quarantine_counts(q).collect()}
+    want = {}
+    for r in Q.validate_quotes(q).where(F.col("status") == "quarantined").select("reason", "series").collect():
+        want[(r["reason"], r["series"])] = want.get((r["reason"], r["series"]), 0) + 1
+    assert got == want
+
+
+def test_source_overlap(spark):
+    rows = [
+        ("S", ts(2), 10.0, 11.0, 9.0, 10.5, 2000, None, "exchange_eod", rcv(2)),
+        ("S", ts(2), 10.0, 11.0, 9.0, 10.5, 2, None, "vendor_eod", rcv(2)),       # volume in thousands
+        ("S", ts(3), 10.0, 11.0, 9.0, 10.5, 3000, None, "exchange_eod", rcv(3)),
+        ("S", ts(3), 10.0, 11.0, 9.0, 10.6, 3, None, "vendor_eod", rcv(3)),       # close differs
+        ("S", ts(4), 10.0, 11.0, 9.0, 10.5, 100, None, "exchange_eod", rcv(4)),   # exchange only
+    ]
+    out = Q.source_overlap(quotes(spark, rows)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r["overlap_days"], r["close_differs"], r["median_volume_ratio"]) == (2, 1, 1000.0)
