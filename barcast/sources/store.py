@@ -9,8 +9,9 @@ machine-local temporary folder.
 Tables are written atomically by version: a table lives in
 `<root>/<name>/v=<fingerprint>/`, a version is complete once Spark has
 written its `_SUCCESS` marker, and readers take only complete versions. A
-fingerprint is a hash of the input, so a re-run on unchanged input finds its
-version complete and skips the write.
+fingerprint names the input (its files, or its content when it has none)
+and the job's parameters, so a re-run on unchanged input finds its version
+complete and skips the work.
 """
 
 from __future__ import annotations
@@ -65,17 +66,44 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+# Above this many input files a version is named by the file names alone:
+# landed files are immutable, so new data means new names.
+MAX_STAT_FILES = 10_000
+
+
+def _file_stamps(spark: SparkSession, files: list[str]) -> list[str]:
+    if len(files) > MAX_STAT_FILES:
+        return files
+    stamps = []
+    for f in files:
+        fs, p = _fs(spark, f)
+        st = fs.getFileStatus(p)
+        stamps.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    return stamps
+
+
 def fingerprint(*frames: DataFrame, params: object = None) -> str:
-    """A content hash of the inputs: row count and the sum of a 64-bit hash of
-    every row, per frame, computed by one distributed aggregate each, plus
-    the job parameters. Row order and partitioning do not change it."""
+    """A version name for the inputs of a job plus its parameters.
+
+    A frame read from files is identified by its input files (name, size and
+    modification time; names alone above MAX_STAT_FILES files) and its
+    columns: no data is read, so deciding whether a stored result is current
+    costs a file listing, not a scan. A frame with no files behind it is
+    hashed by content: its row count and the sum of a 64-bit hash of every
+    row, one distributed aggregate.
+    """
     parts = []
     for df in frames:
-        row = df.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
-        ).first()
-        parts.append(f"{row['n']}:{row['h']}:{','.join(df.columns)}")
+        files = sorted(df.inputFiles())
+        if files:
+            parts.append("files:" + "|".join(_file_stamps(df.sparkSession, files)))
+        else:
+            row = df.agg(
+                F.count(F.lit(1)).alias("n"),
+                F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
+            ).first()
+            parts.append(f"rows:{row['n']}:{row['h']}")
+        parts.append(df.schema.simpleString())
     parts.append(json.dumps(params, sort_keys=True, default=str))
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
