@@ -28,3 +28,27 @@ def test_nowcast_at_month_end_matches_monthly_row(spark, sf001):
             if c.endswith("_change_pct") and not c.startswith("prev_"):
                 continue  # month-to-date macro closes stop before a weekend quote
             assert now[s][c] == pytest.approx(table[s][c], rel=1e-9, abs=1e-9), (s, c)
+
+
+def test_yearly_model_invariants(spark, data_dir):
+    from barcast.plans import yearly
+
+    root = f"{data_dir}/sf0.001"
+    metrics = yearly.train_yearly_direction_model(spark, root).collect()
+    assert metrics
+    for r in metrics:
+        assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["n_test"]
+        if r["n_train"]:
+            assert "–" in r["train_span"] and len(r["train_span"]) == 9
+        else:
+            assert r["train_span"] is None
+    fc = {r["series"]: r for r in yearly.forecast_next_year(spark, root).collect()}
+    votes = {r["series"]: r for r in yearly.tree_vote_interval(spark, root).collect()}
+    assert set(fc) == set(votes)
+    for s, r in fc.items():
+        assert r["bullish_pct"] + r["bearish_pct"] == pytest.approx(100.0)
+        assert r["direction"] == ("Bullish" if r["bullish_pct"] > 50 else "Bearish")
+        v = votes[s]
+        assert v["trees"] == 100 and v["period"] == r["period"]
+        assert 0.0 <= v["p5_up"] <= v["mean_up"] <= v["p95_up"] <= 1.0
+        assert v["mean_up"] * 100 == pytest.approx(r["bullish_pct"], abs=1e-9)
