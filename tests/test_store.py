@@ -38,3 +38,15 @@ def test_reuse_builds_once(spark):
     assert store.reuse(spark, "unit_reuse", "v1", build).count() == 4
     assert store.reuse(spark, "unit_reuse", "v1", build).count() == 4
     assert len(calls) == 1
+
+
+def test_refresh_feature_store_rerun_writes_nothing(spark, data_dir):
+    from barcast.plans import forecast
+
+    root = f"{data_dir}/sf0.001"
+    first = {r["table"]: r["rows"] for r in forecast.refresh_feature_store(spark, root).collect()}
+    assert len(first) == 8 and first["daily_bars"] > 0
+    versions = {t: sorted(store._child_names(spark, f"{store.store_root(spark)}/{t}")) for t in first}
+    again = {r["table"]: r["rows"] for r in forecast.refresh_feature_store(spark, root).collect()}
+    assert again == first
+    assert versions == {t: sorted(store._child_names(spark, f"{store.store_root(spark)}/{t}")) for t in first}
