@@ -105,3 +105,22 @@ def test_history_csv_round_trip(spark):
     H.write_history_csv(rows, path)
     back = H.read_history_csv(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_files_read_from_storage(spark):
+    import os
+
+    base = tempfile.mkdtemp(prefix="landing-")
+    for fid, series, _, _ in FILES:
+        folder = f"{base}/landing/exchange/{series}"
+        os.makedirs(folder, exist_ok=True)
+        with open(f"{folder}/2020.csv", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(TEXT[fid]) + "\n")
+    files, lines = L.landed_files(spark, f"{base}/landing/exchange/*/*.csv")
+    assert files.count() == len(FILES)
+    by_series = {r["series"]: r["file_id"] for r in files.collect()}
+    rows = L.landed_csv_daily_rows(files, lines).collect()
+    assert sorted((r["series"], r["line_no"]) for r in rows) == [("S1", 2), ("S1", 3), ("S2", 2), ("S3", 2)]
+    rejected = {r["series"]: r["reason"] for r in L.rejected_csv_files(files, lines).collect()}
+    assert rejected == {"S4": "no_date_column", "S5": "missing_price_column", "S6": "bad_date"}
+    assert all(r["file_id"] == by_series[r["series"]] for r in rows)
