@@ -66,21 +66,44 @@ def _version_dir(base: str, batch_id: int) -> str:
     return f"{base}/b={batch_id + 1:010d}"
 
 
-def merge_quote_batch(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+def _month(ts_col: str = "ts"):
+    return F.trunc(F.to_date(ts_col), "month")
+
+
+def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Overwrite only the partitions of `path` present in `df`. The rows are
+    checkpointed first, so the write never reads the files it replaces."""
+    (store.checkpointed(df).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+
+
+def merge_quote_batch(batch: DataFrame, batch_id: int, out: str) -> DataFrame | None:
     """Validate one batch, write its quarantined rows beside the history and
-    merge its accepted rows into the history; returns the new history."""
+    merge its accepted rows into the history; returns the merged rows of the
+    months the batch touched (every series), or None for an empty batch.
+
+    The history is partitioned by month. Only the touched months are read
+    (partition pruning), merged with the batch by the latest-version rule and
+    written back, so a batch costs its months, not the whole history. The
+    rule is idempotent, so replaying a batch after a stop changes nothing.
+    """
     spark = batch.sparkSession
     validated = Q.validate_quotes(batch)
     (validated.where(F.col("status") == "quarantined")
      .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
-    accepted = Q.accepted_quotes(batch)
-    prev = _latest(spark, f"{out}/history", upto=batch_id)
-    rows = accepted
-    if prev is not None:
-        rows = spark.read.parquet(prev[1]).select(*Q.QUOTE_COLUMNS).unionByName(accepted)
-    path = _version_dir(f"{out}/history", batch_id)
-    Q.upsert_quote_versions(rows).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    accepted = Q.accepted_quotes(batch).withColumn("month", _month())
+    months = [r[0] for r in accepted.select("month").distinct().collect()]
+    if not months:
+        return None
+    history = f"{out}/history"
+    rows = accepted.drop("month")
+    if store.path_exists(spark, history):
+        prev = spark.read.parquet(history).where(F.col("month").isin(months)).select(*Q.QUOTE_COLUMNS)
+        rows = prev.unionByName(rows)
+    merged = Q.upsert_quote_versions(rows).withColumn("month", _month())
+    _replace_partitions(merged, history, "month")
+    return spark.read.parquet(history).where(F.col("month").isin(months)).drop("month")
 
 
 def _run(stream: DataFrame, out: str, handler) -> None:
@@ -90,6 +113,20 @@ def _run(stream: DataFrame, out: str, handler) -> None:
     q.awaitTermination()
 
 
+HISTORY_SCHEMA = (
+    "series string, ts timestamp_ntz, open double, high double, low double, close double, "
+    "volume bigint, adj_close double, source string, received_at timestamp"
+)
+BARS_SCHEMA = ("series string, period date, open double, high double, low double, "
+               "close double, avg_volume double")
+
+
+def _partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not store.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
+
+
 def _final(spark: SparkSession, base: str, schema: str) -> DataFrame:
     latest = _latest(spark, base)
     if latest is None:
@@ -102,65 +139,77 @@ def stream_quote_history(spark: SparkSession, root: str, max_files: int | None =
     out = _stream_dir(spark, "quote_history", root)
     _run(read_stream(spark, root, "quotes", max_files), out,
          lambda df, bid: merge_quote_batch(df, bid, out))
-    return _final(spark, f"{out}/history", ", ".join(
-        f"{c} {t}" for c, t in zip(Q.QUOTE_COLUMNS, ["string", "timestamp_ntz"] + ["double"] * 4 + ["bigint", "double", "string", "timestamp"])
-    )).select(*Q.QUOTE_COLUMNS)
+    return _partitioned(spark, f"{out}/history", HISTORY_SCHEMA).select(*Q.QUOTE_COLUMNS)
+
+
+def _update_monthly_bars(touched: DataFrame, out: str) -> None:
+    """Recompute the bars of the touched months from their merged rows and
+    replace those month partitions of the bars table."""
+    fresh = B.monthly_bars(Q.daily_bars(touched)).withColumn("month", F.col("period"))
+    _replace_partitions(fresh, f"{out}/bars", "month")
 
 
 def stream_monthly_bars(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Monthly bars revised in place as late or restated quotes arrive: each
-    batch recomputes exactly the (series, month) pairs it touches from the
-    merged history and replaces them in the bars table."""
+    batch recomputes exactly the months it touches from the merged history
+    and replaces those partitions of the bars table."""
     out = _stream_dir(spark, "monthly_bars", root)
 
     def handle(batch: DataFrame, bid: int):
-        history = merge_quote_batch(batch, bid, out)
-        touched = Q.accepted_quotes(batch).select(
-            "series", B.period_start(F.col("ts"), "month").alias("period")).distinct()
-        months = history.withColumn("period", B.period_start(F.col("ts"), "month")).join(
-            touched, ["series", "period"], "left_semi").drop("period")
-        fresh = B.monthly_bars(Q.daily_bars(months))
-        prev = _latest(spark, f"{out}/bars", upto=bid)
-        merged = fresh
-        if prev is not None:
-            kept = spark.read.parquet(prev[1]).join(touched, ["series", "period"], "left_anti")
-            merged = kept.unionByName(fresh)
-        merged.write.mode("overwrite").parquet(_version_dir(f"{out}/bars", bid))
+        touched = merge_quote_batch(batch, bid, out)
+        if touched is not None:
+            _update_monthly_bars(touched, out)
 
     _run(read_stream(spark, root, "quotes", max_files), out, handle)
-    return _final(spark, f"{out}/bars",
-                  "series string, period date, open double, high double, low double, "
-                  "close double, avg_volume double").select(*B.BAR_COLUMNS)
-
-
-def _as_of_after_last_day(daily: DataFrame) -> dt.date | None:
-    last = daily.agg(F.max("ts").alias("m")).first()["m"]
-    return None if last is None else last.date() + dt.timedelta(days=1)
+    return _partitioned(spark, f"{out}/bars", BARS_SCHEMA).select(*B.BAR_COLUMNS)
+
+
+def _current_month_daily(spark: SparkSession, out: str):
+    """(as_of, daily bars of as_of's month): as_of is the day after the latest
+    daily bar. Only the newest month partition of the history is read."""
+    history = f"{out}/history"
+    months = [c for c in store._child_names(spark, history) if c.startswith("month=")]
+    if not months:
+        return None, None
+    last = max(months)
+    daily = Q.daily_bars(spark.read.parquet(f"{history}/{last}"))
+    top = daily.agg(F.max("ts").alias("m")).first()["m"]
+    if top is None:
+        return None, None
+    as_of = top.date() + dt.timedelta(days=1)
+    month = as_of.replace(day=1).isoformat()
+    current = f"{history}/month={month}"
+    if not store.path_exists(spark, current):
+        return as_of, daily.where(F.lit(False))
+    return as_of, Q.daily_bars(spark.read.parquet(current))
+
+
+PARTIAL_SCHEMA = ("series string, period date, open double, high double, low double, "
+                  "close double, avg_volume double, days int")
 
 
 def stream_partial_month_bars(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Each series' month-to-date bar for the day after the latest daily bar,
-    refreshed after every batch from the merged history."""
+    refreshed after every batch from the newest month of the history."""
     out = _stream_dir(spark, "partial_month_bars", root)
 
     def handle(batch: DataFrame, bid: int):
-        daily = Q.daily_bars(merge_quote_batch(batch, bid, out)).persist()
-        as_of = _as_of_after_last_day(daily)
+        merge_quote_batch(batch, bid, out)
+        as_of, daily = _current_month_daily(spark, out)
         if as_of is not None:
             B.partial_month_bars(daily, as_of).write.mode("overwrite").parquet(
                 _version_dir(f"{out}/partial", bid))
-        daily.unpersist()
 
     _run(read_stream(spark, root, "quotes", max_files), out, handle)
-    return _final(spark, f"{out}/partial",
-                  "series string, period date, open double, high double, low double, "
-                  "close double, avg_volume double, days int")
+    return _final(spark, f"{out}/partial", PARTIAL_SCHEMA)
 
 
 def stream_live_forecast(spark: SparkSession, root: str, max_files: int | None = None,
                          rounds: int = 100) -> DataFrame:
     """Next-month forecast per series, refreshed after every quote batch with
-    the stored refit monthly models (fitted once if none are stored)."""
+    the stored refit monthly models (fitted once if none are stored). The
+    monthly bars are maintained month by month as in the bars stream; the
+    month-to-date bar comes from the newest month of the history."""
     out = _stream_dir(spark, "live_forecast", root)
     tables = FC.MonthlyTables(spark, root)
     macro_used, splits, models, _ = FC.fit_monthly_models(tables, rounds)
@@ -169,14 +218,17 @@ def stream_live_forecast(spark: SparkSession, root: str, max_files: int | None =
     macro_quotes = T.macro_quotes(spark, root)
 
     def handle(batch: DataFrame, bid: int):
-        daily = Q.daily_bars(merge_quote_batch(batch, bid, out)).persist()
-        as_of = _as_of_after_last_day(daily)
-        if as_of is not None:
-            monthly = FT.monthly_feature_table(B.monthly_bars(daily))
-            now = FC.nowcast_from(daily, monthly, macro_quotes, tables.last_close, tables.macro, as_of)
-            FC.score_nowcast(now, models, macro_used, as_of).write.mode("overwrite").parquet(
-                _version_dir(f"{out}/forecast", bid))
-        daily.unpersist()
+        touched = merge_quote_batch(batch, bid, out)
+        if touched is not None:
+            _update_monthly_bars(touched, out)
+        as_of, daily = _current_month_daily(spark, out)
+        if as_of is None:
+            return
+        bars = spark.read.parquet(f"{out}/bars").select(*B.BAR_COLUMNS)
+        monthly = FT.monthly_feature_table(bars)
+        now = FC.nowcast_from(daily, monthly, macro_quotes, tables.last_close, tables.macro, as_of)
+        FC.score_nowcast(now, models, macro_used, as_of).write.mode("overwrite").parquet(
+            _version_dir(f"{out}/forecast", bid))
 
     try:
         _run(read_stream(spark, root, "quotes", max_files), out, handle)
