@@ -246,6 +246,9 @@ def fit_svm(train: DataFrame, features: Sequence[str], label: str) -> FourierSVM
 
 # Per-series learners --------------------------------------------------------
 
+KNN_BLOCK = 64
+
+
 def knn_vote(split: DataFrame, features: Sequence[str], label: str = "next_direction", k: int = 5) -> DataFrame:
     """For each test row, the k training rows of its series nearest in
     Euclidean distance (ties by earlier period) vote on the label."""
@@ -265,13 +268,16 @@ def knn_vote(split: DataFrame, features: Sequence[str], label: str = "next_direc
         yt = train[label].to_numpy(dtype=float)
         order_rank = np.arange(len(train))
         xs = test[feats].to_numpy(dtype=float)
-        d2 = ((xs[:, None, :] - xt[None, :, :]) ** 2).sum(axis=2)
         preds, probs = [], []
-        for row in d2:
-            nearest = np.lexsort((order_rank, row))[:k]
-            share = yt[nearest].mean()
-            probs.append(share)
-            preds.append(1 if share > 0.5 else 0)
+        # Exact distances, a block of test rows at a time, so memory stays
+        # at block x train x features however long the series is.
+        for start in range(0, len(xs), KNN_BLOCK):
+            d2 = ((xs[start:start + KNN_BLOCK, None, :] - xt[None, :, :]) ** 2).sum(axis=2)
+            for row in d2:
+                nearest = np.lexsort((order_rank, row))[:k]
+                share = yt[nearest].mean()
+                probs.append(share)
+                preds.append(1 if share > 0.5 else 0)
         return pd.DataFrame({
             "series": test["series"].to_numpy(),
             "period": test["period"].to_numpy(),
