@@ -23,7 +23,7 @@ from barcast.operators.features import MONTHLY_MACRO, MONTHLY_OHLC
 from barcast.plans import features as PF
 from barcast.plans import yearly as Y
 from barcast.plans.daily import load_daily
-from barcast.plans.modeling import _materialise, save_model
+from barcast.plans.modeling import materialise, save_model
 from barcast.plans.parallel import run_all
 from barcast.sources import store
 from barcast.sources import tables as T
@@ -143,7 +143,7 @@ def train_monthly_models(spark: SparkSession, root: str, rounds: int = 100) -> D
     tables = MonthlyTables(spark, root)
     try:
         macro_used, splits, models, version = fit_monthly_models(tables, rounds)
-        metrics = _materialise(monthly_metrics(macro_used, splits, models))
+        metrics = materialise(monthly_metrics(macro_used, splits, models))
         store.write_version(metrics, "monthly_metrics", version)
         for s in splits.values():
             s[0].unpersist()
@@ -280,7 +280,7 @@ def forecast_next_month(spark: SparkSession, root: str, as_of: dt.date = DEFAULT
     macro_used, splits, models, _ = fit_monthly_models(tables, rounds)
     now = nowcast_from(tables.daily, tables.monthly, T.macro_quotes(spark, root),
                        tables.last_close, tables.macro, as_of)
-    out = _materialise(score_nowcast(now, models, macro_used, as_of))
+    out = materialise(score_nowcast(now, models, macro_used, as_of))
     for s in splits.values():
         s[0].unpersist()
     tables.release()

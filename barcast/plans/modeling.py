@@ -129,12 +129,12 @@ def _model_query(spark, root, kind: str, name: str, save_as: str):
         if model is not None:
             version = store.fingerprint(split.select("series", "period", *MONTHLY_OHLC, RETURN_LABEL))
             save_model(model, save_as, version)
-        return _materialise(scored)
+        return materialise(scored)
     finally:
         split.unpersist()
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame) -> DataFrame:
     """Persist a small result so the split can be released."""
     out = df.persist()
     out.count()
@@ -186,7 +186,7 @@ def gaussian_nb_direction_model(spark: SparkSession, root: str) -> DataFrame:
 def scored_regressors(split: DataFrame, features: Sequence[str], models=MO.REGRESSORS) -> DataFrame:
     """Test rows of every regressor, fitted concurrently, with a model column."""
     results = run_all({
-        m: (lambda m=m: _materialise(fit_regressor(split, m, features)[1].withColumn("model", F.lit(m))))
+        m: (lambda m=m: materialise(fit_regressor(split, m, features)[1].withColumn("model", F.lit(m))))
         for m in models
     })
     out = None
@@ -203,7 +203,7 @@ def scored_classifiers(split: DataFrame, features: Sequence[str], models=MO.CLAS
 
     def one(m):
         src = z if scaled and m in ("logistic", "svm", "knn") else split
-        return _materialise(fit_classifier(src, m, features)[1].withColumn("model", F.lit(m)))
+        return materialise(fit_classifier(src, m, features)[1].withColumn("model", F.lit(m)))
 
     results = run_all({m: (lambda m=m: one(m)) for m in models})
     out = None
@@ -216,7 +216,7 @@ def _scored_once(split: DataFrame, score) -> DataFrame:
     """Score with `split` persisted for the job's many fits, then release it."""
     split = split.persist()
     try:
-        return _materialise(score(split))
+        return materialise(score(split))
     finally:
         split.unpersist()
 
@@ -251,8 +251,8 @@ def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
     the labels of every test month."""
     split = monthly_split(spark, root).persist()
     res = run_all({
-        "return": lambda: _materialise(fit_regressor(split, "boosted", MONTHLY_OHLC)[1]),
-        "direction": lambda: _materialise(fit_classifier(split, "boosted", MONTHLY_OHLC)[1]),
+        "return": lambda: materialise(fit_regressor(split, "boosted", MONTHLY_OHLC)[1]),
+        "direction": lambda: materialise(fit_classifier(split, "boosted", MONTHLY_OHLC)[1]),
     })
     split.unpersist()
     ret = res["return"].select(
@@ -265,4 +265,4 @@ def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
         F.col("prediction").cast("double").alias("prediction"),
         (F.col("label") == F.col("prediction")).alias("correct"),
     )
-    return _materialise(ret.unionByName(dirn))
+    return materialise(ret.unionByName(dirn))

@@ -51,8 +51,8 @@ def commodity_model_study(spark: SparkSession, root: str) -> DataFrame:
     sets = {"base": COMMODITY_BASE, "macro": COMMODITY_MACRO}
     tasks = {}
     for name, cols in sets.items():
-        tasks[("reg", name)] = lambda cols=cols: MD._materialise(MD.scored_regressors(split, cols))
-        tasks[("cls", name)] = lambda cols=cols: MD._materialise(MD.scored_classifiers(split, cols, scaled=True))
+        tasks[("reg", name)] = lambda cols=cols: MD.materialise(MD.scored_regressors(split, cols))
+        tasks[("cls", name)] = lambda cols=cols: MD.materialise(MD.scored_classifiers(split, cols, scaled=True))
     res = run_all(tasks, workers=4)
     split.unpersist()
     out = None
@@ -78,10 +78,10 @@ def macro_phase_comparison(spark: SparkSession, root: str) -> DataFrame:
     base_split = S.chronological_split(FT.matched_monthly_rows(monthly, joined)).persist()
     macro_split = S.chronological_split(joined).persist()
     res = run_all({
-        ("reg", "base"): lambda: MD._materialise(MD.scored_regressors(base_split, MONTHLY_OHLC)),
-        ("reg", "macro"): lambda: MD._materialise(MD.scored_regressors(macro_split, MONTHLY_MACRO)),
-        ("cls", "base"): lambda: MD._materialise(MD.scored_classifiers(base_split, MONTHLY_OHLC)),
-        ("cls", "macro"): lambda: MD._materialise(MD.scored_classifiers(macro_split, MONTHLY_MACRO)),
+        ("reg", "base"): lambda: MD.materialise(MD.scored_regressors(base_split, MONTHLY_OHLC)),
+        ("reg", "macro"): lambda: MD.materialise(MD.scored_regressors(macro_split, MONTHLY_MACRO)),
+        ("cls", "base"): lambda: MD.materialise(MD.scored_classifiers(base_split, MONTHLY_OHLC)),
+        ("cls", "macro"): lambda: MD.materialise(MD.scored_classifiers(macro_split, MONTHLY_MACRO)),
     }, workers=4)
     for df in (joined, base_split, macro_split):
         df.unpersist()
@@ -201,6 +201,6 @@ def yearly_research_run(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("mean_up").alias("item"), F.col("mean_up").alias("value")),
         F.struct(F.lit("p95_up").alias("item"), F.col("p95_up").alias("value")),
     )).alias("v")).select(F.lit("tree_vote").alias("step"), "series", "v.item", "v.value")
-    out = MD._materialise(hist.unionByName(wf).unionByName(ab).unionByName(fc).unionByName(tvl))
+    out = MD.materialise(hist.unionByName(wf).unionByName(ab).unionByName(fc).unionByName(tvl))
     history.unpersist()
     return out

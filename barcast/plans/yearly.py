@@ -19,7 +19,7 @@ from barcast.operators import models as MO
 from barcast.operators import splits as S
 from barcast.operators.features import YEARLY_FEATURE_SETS, YEARLY_STRUCTURAL
 from barcast.plans import features as PF
-from barcast.plans.modeling import _materialise, save_model
+from barcast.plans.modeling import materialise, save_model
 from barcast.plans.parallel import run_all
 from barcast.sources import store
 from barcast.sources import tables as T
@@ -72,7 +72,7 @@ def train_yearly_direction_model(spark: SparkSession, root: str, persist: bool =
         "series", "n_train", "n_test", "train_span", "test_span",
         "tn", "fp", "fn", "tp", "accuracy", "f1",
     )
-    metrics = _materialise(metrics)
+    metrics = materialise(metrics)
     if persist:
         version = store.fingerprint(data.select("series", "period", *YEARLY_STRUCTURAL, LABEL))
         save_model(models["holdout"], "yearly_forest_holdout", version)
@@ -188,7 +188,7 @@ def _walk_forward_validation(spark: SparkSession, root: str, k: int, models,
             return None
         model = MO.fit(train, YEARLY_STRUCTURAL, _yearly_classifier(name, train))
         scored = MO.score_classification(model, test, LABEL, keep=("series", "period"))
-        return _materialise(
+        return materialise(
             scored.groupBy("series").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
             .withColumn("fold", F.lit(fold)).withColumn("model", F.lit(name))
         )
@@ -204,7 +204,7 @@ def _walk_forward_validation(spark: SparkSession, root: str, k: int, models,
         "series", "model", F.col("fold").cast("int"), "trainable", "test_rows",
         F.when(F.col("trainable"), F.col("accuracy")).alias("accuracy"),
     )
-    out = _materialise(out)
+    out = materialise(out)
     folds.unpersist()
     return out
 
@@ -257,7 +257,7 @@ def _fold_accuracy(folded: DataFrame, fold_col: str, trees: int = 50) -> DataFra
         test = folded.where(F.col(fold_col) == f)
         model = MO.fit(train, YEARLY_STRUCTURAL, MO.forest_classifier(LABEL, trees=trees))
         scored = MO.score_classification(model, test, LABEL)
-        return _materialise(scored.groupBy("series").agg(
+        return materialise(scored.groupBy("series").agg(
             F.count(F.lit(1)).alias("test_rows"),
             F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
         ).withColumn(fold_col, F.lit(f)))
@@ -311,7 +311,7 @@ def _bootstrap_validation(spark: SparkSession, root: str, b: int, seed: int, tre
         est = MO.forest_classifier(LABEL, trees=trees).setWeightCol("w")
         model = MO.fit(train, YEARLY_STRUCTURAL, est)
         scored = MO.score_classification(model, test, LABEL)
-        return _materialise(scored.groupBy("series").agg(
+        return materialise(scored.groupBy("series").agg(
             F.count(F.lit(1)).alias("oob_rows"),
             F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
         ).withColumn("replicate", F.lit(r)))
@@ -368,7 +368,7 @@ def feature_ablation(spark: SparkSession, root: str, daily: DataFrame | None = N
         train = data.where(F.col("role") == "train")
         test = data.where(F.col("role") == "test")
         model = MO.fit(train, cols, MO.boosted_classifier(LABEL, rounds=100, depth=3))
-        return _materialise(MO.score_classification(model, test, LABEL).withColumn("feature_set", F.lit(name)))
+        return materialise(MO.score_classification(model, test, LABEL).withColumn("feature_set", F.lit(name)))
 
     results = run_all({n: (lambda n=n: one(n)) for n in YEARLY_FEATURE_SETS})
     split.unpersist()
