@@ -321,7 +321,7 @@ def yearly_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     fpath = store.version_path(spark, "yearly_forecast", version)
     if not store.is_complete(spark, fpath):
         store.write_version(PF.yearly_feature_table(spark, root), "yearly_feature_table", version)
-        split, data, models = Y._yearly_models(spark, root)
+        split, data, models = Y.yearly_models(spark, root)
         mversion = store.fingerprint(data.select("series", "period", *FT.YEARLY_STRUCTURAL, "next_direction"))
         save_model(models["holdout"], "yearly_forest_holdout", mversion)
         save_model(models["refit"], "yearly_forest_refit", mversion)

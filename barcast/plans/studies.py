@@ -110,7 +110,7 @@ def macro_phase_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _yearly_refit(spark: SparkSession, root: str):
-    split, _, models = Y._yearly_models(spark, root)
+    split, _, models = Y.yearly_models(spark, root)
     split.unpersist()
     return models["refit"]
 
@@ -185,7 +185,7 @@ def yearly_research_run(spark: SparkSession, root: str) -> DataFrame:
     history = PF.build_daily_history(spark, root).persist()
     hist = history.groupBy("series").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
         F.lit("history_rows").alias("step"), "series", F.lit(None).cast("string").alias("item"), "value")
-    folds = Y._walk_forward_validation(spark, root, 5, Y.WALK_FORWARD_MODELS, daily=history)
+    folds = Y.walk_forward_scores(spark, root, 5, Y.WALK_FORWARD_MODELS, daily=history)
     wf = MT.leaderboard(folds.where("trainable")).select(
         F.lit("walk_forward_mean_accuracy").alias("step"), "series", F.col("model").alias("item"),
         F.col("mean_accuracy").alias("value"))

@@ -41,7 +41,7 @@ def _quarterly_table(spark: SparkSession, root: str, daily: DataFrame | None = N
     return FT.yearly_feature_table(B.quarterly_bars(daily))
 
 
-def _yearly_models(spark: SparkSession, root: str, daily: DataFrame | None = None):
+def yearly_models(spark: SparkSession, root: str, daily: DataFrame | None = None):
     """Holdout and refit forests on the yearly table (from the quote feed, or
     from `daily` bars when given). The split comes back persisted; callers
     release it."""
@@ -57,7 +57,7 @@ def _yearly_models(spark: SparkSession, root: str, daily: DataFrame | None = Non
 
 
 def train_yearly_direction_model(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
-    split, data, models = _yearly_models(spark, root)
+    split, data, models = yearly_models(spark, root)
     test = data.where(F.col("role") == "test")
     scored = MO.score_classification(models["holdout"], test, LABEL)
     spans = split.groupBy("series").agg(
@@ -94,7 +94,7 @@ def forecast_rows(spark: SparkSession, root: str, daily: DataFrame | None = None
 def forecast_next_year(spark: SparkSession, root: str, model=None,
                        daily: DataFrame | None = None) -> DataFrame:
     if model is None:
-        split, _, models = _yearly_models(spark, root, daily)
+        split, _, models = yearly_models(spark, root, daily)
         split.unpersist()
         model = models["refit"]
     rows = forecast_rows(spark, root, daily)
@@ -115,7 +115,7 @@ def tree_vote_interval(spark: SparkSession, root: str, daily: DataFrame | None =
     5th and 95th percentiles. The trees score in one projection: each tree's
     output columns get their own names, then the votes are exploded and
     aggregated per series."""
-    split, _, models = _yearly_models(spark, root, daily)
+    split, _, models = yearly_models(spark, root, daily)
     split.unpersist()
     refit = models["refit"]
     assembled = refit.stages[0].transform(forecast_rows(spark, root, daily))
@@ -171,10 +171,10 @@ def walk_forward_validation(spark: SparkSession, root: str, k: int = 5,
     computed once per input and reused from the store."""
     version = store.fingerprint(T.quotes(spark, root), params={"k": k, "models": list(models)})
     return store.reuse(spark, "walk_forward_validation", version,
-                       lambda: _walk_forward_validation(spark, root, k, models))
+                       lambda: walk_forward_scores(spark, root, k, models))
 
 
-def _walk_forward_validation(spark: SparkSession, root: str, k: int, models,
+def walk_forward_scores(spark: SparkSession, root: str, k: int, models,
                              daily: DataFrame | None = None) -> DataFrame:
     folds = S.walk_forward_folds(_quarterly_table(spark, root, daily), k).persist()
     flags = S.trainable_folds(folds)

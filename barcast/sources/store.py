@@ -55,14 +55,15 @@ def store_root(spark: SparkSession) -> str:
     return shared_dir(spark) + "/barcast-store"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding `path`, and the path as Hadoop sees it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
@@ -76,7 +77,7 @@ def _file_stamps(spark: SparkSession, files: list[str]) -> list[str]:
         return files
     stamps = []
     for f in files:
-        fs, p = _fs(spark, f)
+        fs, p = filesystem(spark, f)
         st = fs.getFileStatus(p)
         stamps.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
     return stamps
@@ -153,8 +154,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _child_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path` (none if it is absent)."""
+    fs, p = filesystem(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
@@ -169,7 +171,7 @@ def latest_version(spark: SparkSession, name: str):
     """(seq, fingerprint, path) of the newest complete version, or None."""
     best = None
     base = f"{store_root(spark)}/{name}"
-    for child in _child_names(spark, base):
+    for child in child_names(spark, base):
         if not child.startswith("s="):
             continue
         seq_text, _, fp = child[2:].partition("-")

@@ -40,7 +40,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
     r = spark.readStream.schema(static.schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    fs, p = store._fs(spark, path)
+    fs, p = store.filesystem(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return r.parquet(path)
     parent, _, base = path.rpartition("/")
@@ -50,7 +50,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None
 def _latest(spark: SparkSession, base: str, upto: int | None = None):
     """Path of the newest complete batch version at or below `upto`."""
     best = None
-    for child in store._child_names(spark, base):
+    for child in store.child_names(spark, base):
         if not child.startswith("b="):
             continue
         n = int(child[2:])
@@ -168,7 +168,7 @@ def _current_month_daily(spark: SparkSession, out: str):
     """(as_of, daily bars of as_of's month): as_of is the day after the latest
     daily bar. Only the newest month partition of the history is read."""
     history = f"{out}/history"
-    months = [c for c in store._child_names(spark, history) if c.startswith("month=")]
+    months = [c for c in store.child_names(spark, history) if c.startswith("month=")]
     if not months:
         return None, None
     last = max(months)

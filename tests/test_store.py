@@ -46,7 +46,7 @@ def test_refresh_feature_store_rerun_writes_nothing(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     first = {r["table"]: r["rows"] for r in forecast.refresh_feature_store(spark, root).collect()}
     assert len(first) == 8 and first["daily_bars"] > 0
-    versions = {t: sorted(store._child_names(spark, f"{store.store_root(spark)}/{t}")) for t in first}
+    versions = {t: sorted(store.child_names(spark, f"{store.store_root(spark)}/{t}")) for t in first}
     again = {r["table"]: r["rows"] for r in forecast.refresh_feature_store(spark, root).collect()}
     assert again == first
-    assert versions == {t: sorted(store._child_names(spark, f"{store.store_root(spark)}/{t}")) for t in first}
+    assert versions == {t: sorted(store.child_names(spark, f"{store.store_root(spark)}/{t}")) for t in first}
