@@ -71,9 +71,14 @@ def _month(ts_col: str = "ts"):
 
 
 def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite only the partitions of `path` present in `df`. The rows are
-    checkpointed first, so the write never reads the files it replaces."""
-    (store.checkpointed(df).write.mode("overwrite")
+    """Overwrite only the partitions of `path` present in `df`. When `path`
+    already exists the rows are checkpointed first, so the write never reads
+    the files it replaces. Rows are range-partitioned on (partition column,
+    series): each task writes one or two partitions, while a large month
+    still spreads over several tasks."""
+    if store.path_exists(df.sparkSession, path):
+        df = store.checkpointed(df)
+    (df.repartitionByRange(column, "series").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
