@@ -5,6 +5,7 @@ run from raw files to a forecast."""
 from __future__ import annotations
 
 from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -138,29 +139,39 @@ def feature_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_knn_direction(spark: SparkSession, root: str, k: int = 5, bucket_length: float = 2.0,
-                         tables: int = 3, threshold: float = 6.0) -> DataFrame:
+                         tables: int = 3) -> DataFrame:
     """Next-month direction from the k nearest earlier months of the same
     series, found with random-projection hashing on z-scored inputs.
 
-    Candidate pairs come only from shared hash buckets within a distance
-    threshold, so the work grows with bucket occupancy rather than with the
-    square of a series' length; the neighbours are approximate. A test row
-    with no candidate gets no row.
+    Each row is hashed into one bucket per hash table; test and training rows
+    meet in an equi-join on (series, table, bucket), so candidates never
+    cross series and the work grows with bucket occupancy rather than with
+    the square of a series' length. Candidates are deduplicated, ranked by
+    exact distance (earlier period first on ties) and the k best vote. The
+    neighbours are approximate: a test row whose buckets hold no earlier
+    training month gets no row.
     """
     split = S.standardize(MD.monthly_split(spark, root), MONTHLY_OHLC)
     data = MO.usable(split, MONTHLY_OHLC, "next_direction")
     vec = VectorAssembler(inputCols=list(MONTHLY_OHLC), outputCol="features").transform(data)
     lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
                                       bucketLength=bucket_length, numHashTables=tables, seed=42)
-    model = lsh.fit(vec)
-    train = vec.where(F.col("role") == "train")
-    test = vec.where(F.col("role") == "test")
-    pairs = model.approxSimilarityJoin(test, train, threshold, distCol="dist").select(
-        F.col("datasetA.series").alias("series"), F.col("datasetA.period").alias("period"),
-        F.col("datasetA.next_direction").alias("label"),
-        F.col("datasetB.series").alias("_s"), F.col("datasetB.period").alias("_p"),
-        F.col("datasetB.next_direction").alias("_y"), "dist",
-    ).where((F.col("series") == F.col("_s")) & (F.col("_p") < F.col("period")))
+    hashed = lsh.fit(vec).transform(vec).select(
+        "series", "period", "role", "next_direction", *MONTHLY_OHLC,
+        F.posexplode("hashes").alias("_table", "_h"),
+    ).withColumn("_bucket", vector_to_array("_h")[0]).drop("_h")
+    test = hashed.where(F.col("role") == "test")
+    train = hashed.where(F.col("role") == "train").select(
+        "series", "_table", "_bucket", F.col("period").alias("_p"),
+        F.col("next_direction").alias("_y"), *[F.col(c).alias(f"_t_{c}") for c in MONTHLY_OHLC],
+    )
+    dist = F.sqrt(sum((F.col(c) - F.col(f"_t_{c}")) ** 2 for c in MONTHLY_OHLC))
+    pairs = (
+        test.join(train, ["series", "_table", "_bucket"])
+        .where(F.col("_p") < F.col("period"))
+        .select("series", "period", F.col("next_direction").alias("label"), "_p", "_y", dist.alias("dist"))
+        .dropDuplicates(["series", "period", "_p"])
+    )
     w = Window.partitionBy("series", "period").orderBy("dist", "_p")
     nearest = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     votes = nearest.groupBy("series", "period").agg(

@@ -52,3 +52,15 @@ def test_yearly_model_invariants(spark, data_dir):
         assert v["trees"] == 100 and v["period"] == r["period"]
         assert 0.0 <= v["p5_up"] <= v["mean_up"] <= v["p95_up"] <= 1.0
         assert v["mean_up"] * 100 == pytest.approx(r["bullish_pct"], abs=1e-9)
+
+
+def test_approx_neighbours_properties(spark, sf001):
+    from barcast.plans import modeling, studies
+
+    out = studies.approx_knn_direction(spark, sf001).collect()
+    test_rows = modeling.monthly_split(spark, sf001).where("role = 'test'").count()
+    assert 0 < len(out) <= test_rows
+    for r in out:
+        assert 1 <= r["neighbours"] <= 5
+        assert 0.0 <= r["probability_up"] <= 1.0
+        assert r["prediction"] == int(r["probability_up"] > 0.5)
