@@ -138,14 +138,6 @@ def write_version(
     return path, True
 
 
-def read_version(spark: SparkSession, name: str, version: str, fmt: str = "parquet",
-                 schema=None, **options) -> DataFrame:
-    r = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        r = r.schema(schema)
-    return r.load(version_path(spark, name, version))
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     spark = df.sparkSession
