@@ -120,8 +120,14 @@ def _files_and_lines(spark: SparkSession, root: str):
     return T.read_table(spark, root, "csv_files"), T.read_table(spark, root, "csv_lines")
 
 
-def landed_csv_daily_rows(spark: SparkSession, root: str) -> DataFrame:
-    return L.landed_csv_daily_rows(*_files_and_lines(spark, root))
+def landed_csv_daily_rows(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
+    """Typed rows of every accepted landed file. With `persist`, the files
+    skipped whole are written beside them as the rejected-files report."""
+    files, lines = _files_and_lines(spark, root)
+    if persist:
+        store.write_version(L.rejected_csv_files(files, lines), "rejected_csv_files",
+                            store.fingerprint(files, lines))
+    return L.landed_csv_daily_rows(files, lines)
 
 
 def rejected_csv_files(spark: SparkSession, root: str) -> DataFrame:
