@@ -95,7 +95,7 @@ def fit_monthly_models(tables: MonthlyTables, rounds: int = 100):
             "direction_refit": lambda: MO.fit(dir_data, dir_cols, MO.boosted_classifier("next_direction", rounds)),
         })
         for n, m in models.items():
-            save_model(m, f"monthly_{n}", version)
+            save_model(tables.spark, m, f"monthly_{n}", version)
     splits = {"return": (ret_split, ret_data, ret_cols), "direction": (dir_split, dir_data, dir_cols)}
     return macro_used, splits, models, version
 
@@ -323,8 +323,8 @@ def yearly_forecast_run(spark: SparkSession, root: str) -> DataFrame:
         store.write_version(PF.yearly_feature_table(spark, root), "yearly_feature_table", version)
         split, data, models = Y.yearly_models(spark, root)
         mversion = store.fingerprint(data.select("series", "period", *FT.YEARLY_STRUCTURAL, "next_direction"))
-        save_model(models["holdout"], "yearly_forest_holdout", mversion)
-        save_model(models["refit"], "yearly_forest_refit", mversion)
+        save_model(spark, models["holdout"], "yearly_forest_holdout", mversion)
+        save_model(spark, models["refit"], "yearly_forest_refit", mversion)
         store.write_version(Y.train_yearly_direction_model(spark, root, persist=False), "yearly_metrics", version)
         forecast = Y.forecast_next_year(spark, root, model=models["refit"])
         store.write_version(forecast, "yearly_forecast", version)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,9 +105,8 @@ def fit_classifier(split: DataFrame, name: str, features: Sequence[str],
     return model, MO.score_classification(model, test, label)
 
 
-def save_model(model, name: str, version: str) -> str:
+def save_model(spark: SparkSession, model, name: str, version: str) -> str:
     """Save a fitted pipeline (it carries its input list) under the store."""
-    spark = SparkSession.getActiveSession()
     path = store.version_path(spark, f"models/{name}", version)
     if isinstance(model, MO.FourierSVM):
         model.model.write().overwrite().save(path + "/svc")
@@ -119,16 +119,37 @@ def save_model(model, name: str, version: str) -> str:
     return path
 
 
+def _training_version(split: DataFrame) -> str:
+    return store.fingerprint(split.select("series", "period", *MONTHLY_OHLC, RETURN_LABEL, DIRECTION_LABEL))
+
+
+def fitted_monthly_model(split: DataFrame, kind: str, name: str, save_as: str):
+    """(model, scored test rows) of one pooled monthly model on the ten
+    inputs. A model already saved for the same training input is loaded
+    instead of refitted; a new fit is saved with its input list."""
+    spark = split.sparkSession
+    version = _training_version(split)
+    path = store.version_path(spark, f"models/{save_as}", version)
+    label = RETURN_LABEL if kind == "return" else DIRECTION_LABEL
+    if name in ("knn", "naive_bayes"):
+        return fit_classifier(split, name, MONTHLY_OHLC)
+    if name != "svm" and store.path_exists(spark, path + "/metadata/_SUCCESS"):
+        model = PipelineModel.load(path)
+        train, test = _parts(split, MONTHLY_OHLC, label)
+        score = MO.score_regression if kind == "return" else MO.score_classification
+        return model, score(model, test, label)
+    if kind == "return":
+        model, scored = fit_regressor(split, name, MONTHLY_OHLC)
+    else:
+        model, scored = fit_classifier(split, name, MONTHLY_OHLC)
+    save_model(spark, model, save_as, version)
+    return model, scored
+
+
 def _model_query(spark, root, kind: str, name: str, save_as: str):
     split = monthly_split(spark, root).persist()
     try:
-        if kind == "return":
-            model, scored = fit_regressor(split, name, MONTHLY_OHLC)
-        else:
-            model, scored = fit_classifier(split, name, MONTHLY_OHLC)
-        if model is not None:
-            version = store.fingerprint(split.select("series", "period", *MONTHLY_OHLC, RETURN_LABEL))
-            save_model(model, save_as, version)
+        _, scored = fitted_monthly_model(split, kind, name, save_as)
         return materialise(scored)
     finally:
         split.unpersist()

@@ -121,8 +121,8 @@ def feature_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
     direction models and the yearly refit forest, ranked ascending."""
     split = MD.monthly_split(spark, root).persist()
     res = run_all({
-        "forest_direction": lambda: MD.fit_classifier(split, "forest", MONTHLY_OHLC)[0],
-        "boosted_direction": lambda: MD.fit_classifier(split, "boosted", MONTHLY_OHLC)[0],
+        "forest_direction": lambda: MD.fitted_monthly_model(split, "direction", "forest", "forest_direction")[0],
+        "boosted_direction": lambda: MD.fitted_monthly_model(split, "direction", "boosted", "boosted_direction")[0],
         "forest_yearly": lambda: _yearly_refit(spark, root),
     })
     split.unpersist()

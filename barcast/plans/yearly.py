@@ -75,8 +75,8 @@ def train_yearly_direction_model(spark: SparkSession, root: str, persist: bool =
     metrics = materialise(metrics)
     if persist:
         version = store.fingerprint(data.select("series", "period", *YEARLY_STRUCTURAL, LABEL))
-        save_model(models["holdout"], "yearly_forest_holdout", version)
-        save_model(models["refit"], "yearly_forest_refit", version)
+        save_model(spark, models["holdout"], "yearly_forest_holdout", version)
+        save_model(spark, models["refit"], "yearly_forest_refit", version)
         store.write_version(metrics, "yearly_metrics", version)
     split.unpersist()
     return metrics
