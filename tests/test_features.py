@@ -156,3 +156,29 @@ def test_signed_return_text(spark):
     from barcast.functions.formats import signed_pct_text
     got = [r[0] for r in df.select(signed_pct_text(F.col("return_pct"))).collect()]
     assert got == ["+12.3%", "-0.4%", "0.0%", "+0.2%", "+0.3%"]
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    import math
+
+    from barcast.plans import features as PF
+
+    out = {r["series"]: r for r in PF.approx_return_quantiles(spark, sf001).collect()}
+    returns = FT.monthly_candles(PF.monthly_bars(spark, sf001)).select("series", "return_pct").collect()
+    groups = {}
+    for r in returns:
+        if r["return_pct"] is not None:
+            groups.setdefault(r["series"], []).append(r["return_pct"])
+            groups.setdefault("*", []).append(r["return_pct"])
+    assert set(out) == set(groups)
+    for s, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        assert out[s]["rows"] == n
+        tol = max(1, math.ceil(0.01 * n))
+        for q, col in ((0.05, "q05"), (0.25, "q25"), (0.5, "q50"), (0.75, "q75"), (0.95, "q95")):
+            v = out[s][col]
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks, (s, col)
+            target = math.ceil(q * n)
+            assert min(abs(r - target) for r in ranks) <= tol, (s, col)
