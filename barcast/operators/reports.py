@@ -109,9 +109,17 @@ def return_histogram(values: DataFrame, col: str = "return_pct", bins: int = 20)
     v = values.select("series", F.col(col).alias("v")).where(F.col("v").isNotNull())
     bounds = v.groupBy("series").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    b = F.floor(F.try_divide(F.col("v") - F.col("lo"), width)).cast("int") + 1
+    guess = F.coalesce(F.floor(F.try_divide(F.col("v") - F.col("lo"), width)).cast("int") + 1, F.lit(1))
+    # The division can round across an edge; the edges themselves decide:
+    # bin b holds lo + (b-1)w <= v < lo + bw. A flat series is all in bin 1.
+    b = (
+        F.when(F.col("hi") == F.col("lo"), F.lit(1))
+        .when(F.col("v") >= F.col("lo") + guess * width, guess + 1)
+        .when(F.col("v") < F.col("lo") + (guess - 1) * width, guess - 1)
+        .otherwise(guess)
+    )
     binned = v.join(bounds, "series").select(
-        "series", F.least(F.coalesce(b, F.lit(1)), F.lit(bins)).alias("bin")
+        "series", F.greatest(F.least(b, F.lit(bins)), F.lit(1)).alias("bin")
     )
     counts = binned.groupBy("series", "bin").agg(F.count(F.lit(1)).alias("count"))
     spine = bounds.select(

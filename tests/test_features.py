@@ -182,3 +182,24 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert ranks, (s, col)
             target = math.ceil(q * n)
             assert min(abs(r - target) for r in ranks) <= tol, (s, col)
+
+
+def test_histogram_matches_edge_rule(spark, sf001):
+    from barcast.plans import features as PF
+
+    got = {(r["series"], r["bin"]): r["count"] for r in PF.return_histogram(spark, sf001).collect()}
+    vals = {}
+    for r in PF.monthly_feature_table(spark, sf001).select("series", "return_pct").collect():
+        if r["return_pct"] is not None:
+            vals.setdefault(r["series"], []).append(r["return_pct"])
+    for s, vs in vals.items():
+        lo, hi = min(vs), max(vs)
+        w = (hi - lo) / 20
+        want = [0] * 20
+        for v in vs:
+            if hi == lo:
+                b = 1
+            else:
+                b = next((k for k in range(1, 21) if lo + (k - 1) * w <= v < lo + k * w), 20)
+            want[b - 1] += 1
+        assert [got[(s, k)] for k in range(1, 21)] == want, s
