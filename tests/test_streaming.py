@@ -56,3 +56,16 @@ def test_landed_csv_stream(spark, odd):
     got = QS.stream_landed_csv_ingest(spark, root, max_files=1)
     files, lines = T.read_table(spark, odd, "csv_files"), T.read_table(spark, odd, "csv_lines")
     assert_frames_equal(got, L.landed_csv_daily_rows(files, lines).toPandas(), ["file_id", "line_no"])
+
+
+def test_live_forecast_stream_equals_batch(spark, odd):
+    from barcast.plans import forecast
+
+    root = land_in_pieces(spark, odd, "quotes", 3, "received_at")
+    for name in ("macro_quotes",):
+        os.symlink(f"{odd}/{name}.parquet", f"{root}/{name}.parquet")
+    daily = Q.daily_bars(T.quotes(spark, odd))
+    as_of = daily.agg(F.max("ts")).first()[0].date() + dt.timedelta(days=1)
+    batch = forecast.forecast_next_month(spark, root, as_of=as_of, rounds=5)
+    streamed = QS.stream_live_forecast(spark, root, max_files=1, rounds=5)
+    assert_frames_equal(streamed, batch.toPandas(), ["series"])
