@@ -322,10 +322,7 @@ def yearly_forecast_run(spark: SparkSession, root: str) -> DataFrame:
     if not store.is_complete(spark, fpath):
         store.write_version(PF.yearly_feature_table(spark, root), "yearly_feature_table", version)
         split, data, models = Y.yearly_models(spark, root)
-        mversion = store.fingerprint(data.select("series", "period", *FT.YEARLY_STRUCTURAL, "next_direction"))
-        save_model(spark, models["holdout"], "yearly_forest_holdout", mversion)
-        save_model(spark, models["refit"], "yearly_forest_refit", mversion)
-        store.write_version(Y.train_yearly_direction_model(spark, root, persist=False), "yearly_metrics", version)
+        Y.save_yearly(spark, data, models, materialise(Y.yearly_metrics(split, data, models)))
         forecast = Y.forecast_next_year(spark, root, model=models["refit"])
         store.write_version(forecast, "yearly_forecast", version)
         split.unpersist()

@@ -56,8 +56,8 @@ def yearly_models(spark: SparkSession, root: str, daily: DataFrame | None = None
     return split, data, models
 
 
-def train_yearly_direction_model(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
-    split, data, models = yearly_models(spark, root)
+def yearly_metrics(split: DataFrame, data: DataFrame, models) -> DataFrame:
+    """Holdout metrics per series with test rows, with train and test spans."""
     test = data.where(F.col("role") == "test")
     scored = MO.score_classification(models["holdout"], test, LABEL)
     spans = split.groupBy("series").agg(
@@ -68,16 +68,27 @@ def train_yearly_direction_model(spark: SparkSession, root: str, persist: bool =
         year_span(F.min(F.when(F.col("role") == "test", F.col("period"))),
                   F.max(F.when(F.col("role") == "test", F.col("period")))).alias("test_span"),
     )
-    metrics = MT.per_series_classification(scored).join(spans, "series").select(
+    return MT.per_series_classification(scored).join(spans, "series").select(
         "series", "n_train", "n_test", "train_span", "test_span",
         "tn", "fp", "fn", "tp", "accuracy", "f1",
     )
-    metrics = materialise(metrics)
+
+
+def save_yearly(spark: SparkSession, data: DataFrame, models, metrics: DataFrame) -> str:
+    """Save both forests (each carries its input list) and the metrics table
+    under a version named by the training input."""
+    version = store.fingerprint(data.select("series", "period", *YEARLY_STRUCTURAL, LABEL))
+    save_model(spark, models["holdout"], "yearly_forest_holdout", version)
+    save_model(spark, models["refit"], "yearly_forest_refit", version)
+    store.write_version(metrics, "yearly_metrics", version)
+    return version
+
+
+def train_yearly_direction_model(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
+    split, data, models = yearly_models(spark, root)
+    metrics = materialise(yearly_metrics(split, data, models))
     if persist:
-        version = store.fingerprint(data.select("series", "period", *YEARLY_STRUCTURAL, LABEL))
-        save_model(spark, models["holdout"], "yearly_forest_holdout", version)
-        save_model(spark, models["refit"], "yearly_forest_refit", version)
-        store.write_version(metrics, "yearly_metrics", version)
+        save_yearly(spark, data, models, metrics)
     split.unpersist()
     return metrics
 
