@@ -199,3 +199,18 @@ SELECT series, fold, count(*) FILTER (WHERE role = 'train') AS train_rows,
   count(DISTINCT next_direction) FILTER (WHERE role = 'train') >= 2 AS trainable
 FROM ({_WALK_FORWARD}) GROUP BY series, fold
 """
+
+SPLIT_SUMMARY_SQL = f"""
+SELECT series, role, count(*) AS rows, min(period) AS first_period, max(period) AS last_period,
+  strftime(min(period), '%b %Y') || '–' || strftime(max(period), '%b %Y') AS span
+FROM ({_SPLIT}) GROUP BY series, role
+"""
+
+YEARLY_HISTORY_REPORT_SQL = f"""
+SELECT series, CAST(year(period) AS INTEGER) AS year, open, close, return_pct, hl_range_pct,
+  recovery_rate_pct, body_ratio,
+  CASE WHEN return_pct > 0 THEN 'Bull' ELSE 'Bear' END AS return_class,
+  CASE next_direction WHEN 1 THEN 'Bullish ↑' WHEN 0 THEN 'Bearish ↓' END AS next_label,
+  CASE WHEN return_pct > 0 THEN '+' ELSE '' END || format('{{:.1f}}', return_pct) || '%' AS return_text
+FROM ({YEARLY_FEATURE_TABLE_SQL})
+"""

@@ -42,6 +42,8 @@ CASES = [
     (yearly.walk_forward_folds, RS.WALK_FORWARD_FOLDS_SQL, ["series", "fold", "period"]),
     (yearly.trainable_folds, RS.TRAINABLE_FOLDS_SQL, ["series", "fold"]),
     (daily.upsert_quote_versions, QS.QUOTE_VERSIONS_SQL, ["series", "ts", "source"]),
+    (modeling.split_summary, RS.SPLIT_SUMMARY_SQL, ["series", "role"]),
+    (features.yearly_history_report, RS.YEARLY_HISTORY_REPORT_SQL, ["series", "year"]),
 ]
 
 
