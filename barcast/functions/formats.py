@@ -25,17 +25,21 @@ def year_span(first: Column, last: Column) -> Column:
     return F.concat(F.year(first).cast("string"), F.lit(EN_DASH), F.year(last).cast("string"))
 
 
-def _signed_pct(values: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None or pd.isna(v):
-            return None
-        sign = "+" if v > 0 else ""
-        return f"{sign}{v:.1f}%"
+def _signed_pct_udf():
+    """The formatter as an Arrow-batched UDF. It is built inside a function so
+    that it is shipped to the Python workers by value: they need pandas, not
+    this package."""
 
-    return values.map(one)
+    def signed_pct(values: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None or pd.isna(v):
+                return None
+            sign = "+" if v > 0 else ""
+            return f"{sign}{v:.1f}%"
 
+        return values.map(one)
 
-_signed_pct_udf = F.pandas_udf(_signed_pct, StringType())
+    return F.pandas_udf(signed_pct, StringType())
 
 
 def signed_pct_text(x: Column) -> Column:
@@ -46,4 +50,4 @@ def signed_pct_text(x: Column) -> Column:
     `bround` and `format_string` round the shortest decimal text instead, so
     this presentation column goes through a small Arrow-batched helper.
     """
-    return _signed_pct_udf(x)
+    return _signed_pct_udf()(x)
