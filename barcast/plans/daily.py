@@ -9,6 +9,7 @@ to the store (see `barcast.sources.store`).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,9 @@ def upsert_quote_versions(spark: SparkSession, root: str, persist: bool = True)
     arriving = T.quotes(spark, root)
     if not persist:
         return Q.upsert_quote_versions(arriving)
-    return merge_into_history(arriving)
+    # one stored history per source folder: feeds from different folders never mix
+    tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return merge_into_history(arriving, name=f"quote_history-{tag}")
 
 
 def merge_into_history(arriving: DataFrame, name: str = "quote_history") -> DataFrame:

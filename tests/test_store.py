@@ -50,3 +50,14 @@ def test_refresh_feature_store_rerun_writes_nothing(spark, data_dir):
     again = {r["table"]: r["rows"] for r in forecast.refresh_feature_store(spark, root).collect()}
     assert again == first
     assert versions == {t: sorted(store.child_names(spark, f"{store.store_root(spark)}/{t}")) for t in first}
+
+
+def test_upsert_history_is_per_source_folder(spark, data_dir):
+    from barcast.plans import daily
+
+    small = daily.upsert_quote_versions(spark, f"{data_dir}/sf0.001").count()
+    other = daily.upsert_quote_versions(spark, f"{data_dir}/odd").count()
+    again = daily.upsert_quote_versions(spark, f"{data_dir}/sf0.001").count()
+    assert small == again
+    assert small == daily.upsert_quote_versions(spark, f"{data_dir}/sf0.001", persist=False).count()
+    assert other == daily.upsert_quote_versions(spark, f"{data_dir}/odd", persist=False).count()
