@@ -214,3 +214,51 @@ SELECT series, CAST(year(period) AS INTEGER) AS year, open, close, return_pct, h
   CASE WHEN return_pct > 0 THEN '+' ELSE '' END || format('{{:.1f}}', return_pct) || '%' AS return_text
 FROM ({YEARLY_FEATURE_TABLE_SQL})
 """
+
+# Equal-width histogram of monthly returns, 20 bins, placed by the bin edges.
+RETURN_HISTOGRAM_SQL = f"""
+WITH v AS (
+  SELECT series, return_pct AS v FROM ({MONTHLY_FEATURE_TABLE_SQL}) WHERE return_pct IS NOT NULL
+), b AS (
+  SELECT series, min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 20.0 AS w FROM v GROUP BY series
+), g AS (
+  SELECT v.series, v.v, b.lo, b.hi, b.w,
+    coalesce(CAST(floor((v.v - b.lo) / NULLIF(b.w, 0)) AS BIGINT) + 1, 1) AS guess
+  FROM v JOIN b ON v.series = b.series
+), placed AS (
+  SELECT series, greatest(least(CASE
+      WHEN hi = lo THEN 1
+      WHEN v >= lo + guess * w THEN guess + 1
+      WHEN v < lo + (guess - 1) * w THEN guess - 1
+      ELSE guess END, 20), 1) AS bin
+  FROM g
+), counts AS (SELECT series, bin, count(*) AS n FROM placed GROUP BY series, bin)
+SELECT b.series, CAST(k.bin AS INTEGER) AS bin, b.lo + (k.bin - 1) * b.w AS lower,
+  CASE WHEN k.bin = 20 THEN b.hi ELSE b.lo + k.bin * b.w END AS upper,
+  CAST(coalesce(counts.n, 0) AS BIGINT) AS count
+FROM b, range(1, 21) AS k(bin)
+LEFT JOIN counts ON counts.series = b.series AND counts.bin = k.bin
+"""
+
+# Bootstrap draw counts: draw j of replicate r picks row 1 + (v mod n), v the
+# first 8 bytes of md5('42|series|r|j') as an unsigned integer.
+BOOTSTRAP_SAMPLES_SQL = f"""
+WITH rows AS (
+  SELECT series, period, CAST(row_number() OVER (PARTITION BY series ORDER BY period) AS INTEGER) AS rn,
+    count(*) OVER (PARTITION BY series) AS n
+  FROM ({PREPARED_ROWS_SQL})
+), sizes AS (SELECT DISTINCT series, n FROM rows),
+draws AS (
+  SELECT series, r, 1 + (('0x' || substr(md5('42|' || series || '|' || r || '|' || j), 1, 16))::UBIGINT % n) AS rn
+  FROM sizes, range(1, 101) AS rr(r), range(1, n + 1) AS jj(j)
+), w AS (SELECT series, r, rn, count(*) AS weight FROM draws GROUP BY ALL),
+grid AS (
+  SELECT rows.series, CAST(rr.r AS INTEGER) AS replicate, rows.period,
+    CAST(coalesce(w.weight, 0) AS INTEGER) AS weight
+  FROM rows CROSS JOIN range(1, 101) AS rr(r)
+  LEFT JOIN w ON w.series = rows.series AND w.r = rr.r AND w.rn = rows.rn
+)
+SELECT series, replicate, period, weight,
+  min(weight) OVER (PARTITION BY series, replicate) > 0 AS skipped
+FROM grid
+"""

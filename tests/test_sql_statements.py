@@ -44,6 +44,8 @@ CASES = [
     (daily.upsert_quote_versions, QS.QUOTE_VERSIONS_SQL, ["series", "ts", "source"]),
     (modeling.split_summary, RS.SPLIT_SUMMARY_SQL, ["series", "role"]),
     (features.yearly_history_report, RS.YEARLY_HISTORY_REPORT_SQL, ["series", "year"]),
+    (features.return_histogram, RS.RETURN_HISTOGRAM_SQL, ["series", "bin"]),
+    (yearly.bootstrap_samples, RS.BOOTSTRAP_SAMPLES_SQL, ["series", "replicate", "period"]),
 ]
 
 
