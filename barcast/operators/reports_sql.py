@@ -262,3 +262,17 @@ SELECT series, replicate, period, weight,
   min(weight) OVER (PARTITION BY series, replicate) > 0 AS skipped
 FROM grid
 """
+
+# Row, null and NaN counts of every quotes column, with its Spark type name.
+_QUOTE_TYPES = (
+    ("series", "string"), ("ts", "timestamp_ntz"), ("open", "double"), ("high", "double"),
+    ("low", "double"), ("close", "double"), ("volume", "bigint"), ("adj_close", "double"),
+    ("source", "string"), ("received_at", "timestamp"),
+)
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", '{t}' AS data_type, count(*) AS rows,
+      count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+      {f"count(*) FILTER (WHERE isnan({c}))" if t == "double" else "CAST(0 AS BIGINT)"} AS nans
+    FROM quotes"""
+    for c, t in _QUOTE_TYPES
+)

@@ -46,6 +46,7 @@ CASES = [
     (features.yearly_history_report, RS.YEARLY_HISTORY_REPORT_SQL, ["series", "year"]),
     (features.return_histogram, RS.RETURN_HISTOGRAM_SQL, ["series", "bin"]),
     (yearly.bootstrap_samples, RS.BOOTSTRAP_SAMPLES_SQL, ["series", "replicate", "period"]),
+    (daily.column_profile, RS.COLUMN_PROFILE_SQL, ["column"]),
 ]
 
 
