@@ -17,10 +17,9 @@ import re
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from barcast.llm.session import ship
-from barcast.llm.text_arrays import prefix_hashes, ragged, span_hashes, text_slices
+from barcast.llm.session import with_text_columns
+from barcast.llm.text_arrays import prefix_hashes, ragged, span_hashes
 from barcast.llm.word_split import word_starts
 
 NO_RANK = np.int32(2**31 - 1)
@@ -230,30 +229,23 @@ def binary_column(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> p
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
-def round_trip(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Encode every whole text and decode its ids again.
 
-    Returns (key, token_ids, decoded): token_ids are little-endian unsigned
-    32-bit integers, the layout of a token file. Special strings inside a text
-    become their special id; nothing is added, cut or padded. A null or empty
-    text has no ids and decodes to an empty text. Rows with equal keys stay
-    apart rows.
+    Adds token_ids, little-endian unsigned 32-bit integers as in a token file,
+    and replaces the text by what the ids decode to. Special strings inside a
+    text become their special id; nothing is added, cut or padded. A null or
+    empty text has no ids and decodes to an empty text.
     """
-    ship(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer))
-    docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
-    def convert(batches):
+    def convert(data, offsets):
         bpe = shared.value
-        for rows, data, offsets in text_slices(batches):
-            ids, at = bpe.encode(data, offsets)
-            ends = np.concatenate([[0], np.cumsum(bpe.text_lengths[ids])])[at]
-            columns = [
-                rows.column(0),
-                binary_column(ids.astype("<u4").view(np.uint8), at * 4, pa.binary()),
-                binary_column(bpe.decode(ids), ends, pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "token_ids", "decoded"])
+        ids, at = bpe.encode(data, offsets)
+        ends = np.concatenate([[0], np.cumsum(bpe.text_lengths[ids])])[at]
+        return [
+            binary_column(ids.astype("<u4").view(np.uint8), at * 4, pa.binary()),
+            binary_column(bpe.decode(ids), ends, pa.string()),
+        ]
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(convert, f"key {kind}, token_ids binary, decoded string").withColumnRenamed("key", key)
+    return with_text_columns(docs, text, f"token_ids binary, `{text}` string", convert)

@@ -149,10 +149,11 @@ def near_duplicates(
     key: a unique whole number. Returns (key, n_shingles, component_id, kept):
     component_id is the smallest key reachable over links, kept marks that
     document. A null text, or one without words, has no shingles and no links.
+    Rows of equal key and text are in one group; rows without a key are left out.
     Extra columns are ignored.
     """
     ship(docs.sparkSession)
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).where("id is not null")
     signed = cut(_signatures(docs, words))
 
     # One class per shingle set; its smallest document stands for it from here on.

@@ -207,7 +207,7 @@ def _merge_bucket(length: int):
 def repeated_spans(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every byte covered by a string of `length` bytes that also starts anywhere else.
 
-    docs: whole numbers `key`, unique, and texts, taken as UTF-8 bytes (null:
+    docs: whole numbers `key`, unique (rows without one are left out), and texts, taken as UTF-8 bytes (null:
     empty). Strings lie inside one text; they are judged on the texts as given,
     so all copies of a repeated string go. Returns (key, n_bytes, spans, kept,
     kept_sha256): spans are the removed byte ranges [lo, hi), maximal and in
@@ -218,7 +218,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     if not GRAM < length <= 250:
         raise ValueError("length must be over 50 and at most 250")
     ship(docs.sparkSession)
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).where("id is not null")
 
     # Whole copies: every string of theirs is repeated. One of them stands in for all.
     copies = docs.where(F.octet_length("text") >= length).groupBy(F.sha2("text", 256).alias("sha"))
@@ -292,7 +292,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     copied = F.coalesce(F.col("copies") > 1, F.lit(False))
     return (
         sizes.join(copies.where("copies > 1").select("sha", "copies"), "sha", "left")
-        .join(partly, "id", "left")
+        .join(partly.withColumnRenamed("id", "cut_id"), (F.col("id") == F.col("cut_id")) & F.col("copies").isNull(), "left")
         .select(
             F.col("id").alias(key),
             "n_bytes",

@@ -6,9 +6,15 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from barcast.llm.text_arrays import text_slices
 
 PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: set[str] = set()
@@ -43,3 +49,24 @@ def ship(spark: SparkSession) -> None:
             z.write(source, source.relative_to(PACKAGE.parent))
     sc.addPyFile(archive)
     _shipped.add(sc.applicationId)
+
+
+def with_text_columns(docs: DataFrame, text: str, fields: str, compute: Callable[..., list[pa.Array]]) -> DataFrame:
+    """Add columns that Python computes from the texts, slice by slice.
+
+    fields: names and types of the new columns, as in a table definition; a
+    column of docs with such a name is replaced. compute gets the bytes of a
+    slice of texts and where each text starts.
+    """
+    ship(docs.sparkSession)
+    added = StructType.fromDDL(fields)
+    docs = docs.withColumn(text, F.col(text).cast("string"))
+    kept = [f for f in docs.schema if f.name not in added.names]
+    names = [f.name for f in kept] + added.names
+
+    def extend(batches):
+        for rows, data, offsets in text_slices(batches, text):
+            columns = [rows.column(rows.schema.get_field_index(f.name)) for f in kept]
+            yield pa.RecordBatch.from_arrays([*columns, *compute(data, offsets)], names)
+
+    return docs.mapInArrow(extend, StructType([*kept, *added]))

@@ -16,11 +16,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barcast.llm.byte_bpe import ByteBpe
-from barcast.llm.session import ship
-from barcast.llm.text_arrays import text_slices
+from barcast.llm.session import with_text_columns
 
 FIRST_STATES = 1 << 14
 MAX_STATES = 1 << 17
@@ -143,27 +141,21 @@ class CountTransducer:
         return out
 
 
-def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Number of UTF-8 bytes and of BPE tokens of every whole text.
+def token_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """Add n_bytes and n_tokens, the UTF-8 bytes and BPE tokens of every whole text.
 
-    Returns (key, n_bytes, n_tokens). Special strings inside a text count as
-    one token each; nothing is added. A null or empty text has none. Rows with
-    equal keys stay apart rows.
+    Special strings inside a text count as one token each; nothing is added. A
+    null or empty text has none.
     """
-    ship(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(CountTransducer(ByteBpe(tokenizer)))
-    docs = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
-    def count(batches):
+    def count(data, offsets):
         transducer = shared.value
-        for rows, data, offsets in text_slices(batches):
-            starts, lengths, special = transducer.bpe.words(data, offsets)
-            counts = np.ones(len(starts), np.int64)
-            plain = special < 0
-            counts[plain] = transducer.count(data, starts[plain], lengths[plain])
-            ends = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
-            columns = [rows.column(0), pa.array(np.diff(offsets)), pa.array(np.diff(ends))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n_bytes", "n_tokens"])
-
-    kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(count, f"key {kind}, n_bytes long, n_tokens long").withColumnRenamed("key", key)
+        starts, lengths, special = transducer.bpe.words(data, offsets)
+        counts = np.ones(len(starts), np.int64)
+        plain = special < 0
+        counts[plain] = transducer.count(data, starts[plain], lengths[plain])
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, offsets)]
+        return [pa.array(np.diff(offsets)), pa.array(np.diff(ends))]
+
+    return with_text_columns(docs, text, "n_bytes long, n_tokens long", count)
