@@ -18,20 +18,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.session import ship, with_text_columns
-from barcast.llm.text_arrays import text_slices
+from barcast.llm.text_arrays import all_characters, text_slices
 
 LENGTH = 400
 ORDERS = 3
 CODES = 1021  # letters are told apart by their code point modulo this prime
-HELD = 1 << 20
+HELD = 1 << 18
 UNKNOWN = "und"
 
 
 @lru_cache(1)
 def letter_codes() -> np.ndarray:
     """For every code point: 0, or a number from 1 to CODES for its lower-case letter."""
-    table = np.zeros(0x110000, np.int64)
-    for m in regex.finditer(r"\p{L}+", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))):
+    table = np.zeros(0x110000, np.int16)
+    for m in regex.finditer(r"\p{L}+", all_characters()):
         for c in m[0]:
             table[ord(c)] = 1 + ord(c.lower()[0]) % CODES
     return table

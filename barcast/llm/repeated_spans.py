@@ -29,8 +29,8 @@ from barcast.llm.text_arrays import runs as runs_of
 
 GRAM = 50
 PLACE = np.uint64((1 << 28) - 1)
-BUCKET = 50_000  # suffixes a merging task gets on average
-RUN = 100_000
+BUCKET = 30_000  # suffixes a merging task gets on average
+RUN = 30_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -228,11 +228,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     def anchors(batches):
         for rows, data, offsets in text_slices(batches):
             _, gram, row, _, _ = anchored_strings(data, offsets, length)
-            ids = rows.column(0).to_numpy()[row]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(gram.astype(np.int64))], ["id", "gram"])
+            _, one, n = np.unique(gram ^ mixed(row.astype(np.uint64)), return_index=True, return_counts=True)
+            columns = [rows.column(0).to_numpy()[row[one]], gram[one].astype(np.int64), n]  # each gram once a text
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "gram", "n"])
 
-    found = docs.mapInArrow(anchors, "id long, gram long").repartition("gram")
-    often = found.groupBy("gram").agg(F.count("id").alias("n"), F.min("id").alias("first")).where("n > 1").select("gram")
+    found = docs.mapInArrow(anchors, "id long, gram long, n long")
+    often = found.groupBy("gram").agg(F.sum("n").alias("total")).where("total > 1").select("gram")
     wanted = found.join(often, "gram").groupBy("id").agg(F.collect_set("gram").alias("grams"))
     stand_ins = copies.select("id")
     touched = cut(docs.join(wanted.join(stand_ins, "id", "left_semi"), "id"))

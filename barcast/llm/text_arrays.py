@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 SLICE_ROWS = 1 << 15
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -131,3 +131,9 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     forward = np.minimum.accumulate(blocks, 1).reshape(-1)
     backward = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].reshape(-1)
     return np.minimum(backward[:n], forward[width - 1 : width - 1 + n])
+
+
+def all_characters() -> str:
+    """Every Unicode character in order, without the surrogates."""
+    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)])
+    return points.astype("<u4").tobytes().decode("utf-32-le")

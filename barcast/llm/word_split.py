@@ -19,6 +19,8 @@ from functools import lru_cache
 import numpy as np
 import regex
 
+from barcast.llm.text_arrays import all_characters
+
 CHUNK = 256
 # Symbols a character can be read as.
 END, LETTER, NUMBER, BLANK, SPACE, OTHER, QUOTE, STMD, RV, L, E = range(11)
@@ -72,7 +74,7 @@ def transducer() -> tuple[np.ndarray, np.ndarray]:
 def symbol_table() -> np.ndarray:
     """The symbol of every Unicode code point."""
     table = np.full(0x110000, OTHER, np.uint8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    points = all_characters()
     for pattern, symbol in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\p{White_Space}+", SPACE)):
         for m in regex.finditer(pattern, points):
             table[ord(m[0][0]) : ord(m[0][-1]) + 1] = symbol
