@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from barcast.llm.text_arrays import text_slices
 
 PACKAGE = Path(__file__).resolve().parents[1]
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _shipped: set[str] = set()
 
 
@@ -39,8 +40,14 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def ship(spark: SparkSession) -> None:
-    """Give the Python workers this package, once per application."""
+    """Give the Python workers this package, once per application, and texts in small batches.
+
+    Spark's default batch of 10,000 rows is made for short rows; with whole
+    documents it costs each worker and executor many times its size.
+    """
     sc = spark.sparkContext
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
     if sc.applicationId in _shipped:
         return
     archive = os.path.join(tempfile.mkdtemp(prefix="barcast-"), f"{PACKAGE.name}.zip")
