@@ -23,7 +23,7 @@ from barcast.operators.features import MONTHLY_MACRO, MONTHLY_OHLC
 from barcast.plans import features as PF
 from barcast.plans import yearly as Y
 from barcast.plans.daily import load_daily
-from barcast.plans.modeling import materialise, save_model
+from barcast.plans.modeling import materialise, save_model, split_hash
 from barcast.plans.parallel import run_all
 from barcast.sources import store
 from barcast.sources import tables as T
@@ -79,13 +79,13 @@ def fit_monthly_models(tables: MonthlyTables, rounds: int = 100):
     ret_train = ret_data.where(F.col("role") == "train")
     dir_train = dir_data.where(F.col("role") == "train")
     version = _version(
-        ret_data.select("series", "period", *ret_cols, "next_return_pct"),
-        dir_data.select("series", "period", *dir_cols, "next_direction"),
-        rounds=rounds, macro=macro_used,
+        ret_data.select("series", "period", "role", *ret_cols, "next_return_pct"),
+        dir_data.select("series", "period", "role", *dir_cols, "next_direction"),
+        rounds=rounds, macro=macro_used, split=[split_hash(ret_data), split_hash(dir_data)],
     )
     names = ("return_holdout", "return_refit", "direction_holdout", "direction_refit")
     paths = {n: store.version_path(tables.spark, f"models/monthly_{n}", version) for n in names}
-    if all(store.path_exists(tables.spark, p + "/metadata/_SUCCESS") for p in paths.values()):
+    if all(store.is_saved_model(tables.spark, p) for p in paths.values()):
         models = {n: PipelineModel.load(p) for n, p in paths.items()}
     else:
         models = run_all({

@@ -116,11 +116,19 @@ def save_model(spark: SparkSession, model, name: str, version: str) -> str:
         ).write.mode("overwrite").json(path + "/fourier")
     else:
         model.write().overwrite().save(path)
+    store.mark_model_saved(spark, path)
     return path
 
 
-def _training_version(split: DataFrame) -> str:
-    return store.fingerprint(split.select("series", "period", *MONTHLY_OHLC, RETURN_LABEL, DIRECTION_LABEL))
+def _training_version(split: DataFrame, kind: str, name: str) -> str:
+    """Names the input, the part each row plays in the split, and the model."""
+    rows = split.select("series", "period", "role", *MONTHLY_OHLC, RETURN_LABEL, DIRECTION_LABEL)
+    return store.fingerprint(rows, params={"kind": kind, "model": name, "split": split_hash(split)})
+
+
+def split_hash(split: DataFrame) -> str:
+    """Which rows train and which test: the input files alone don't tell."""
+    return str(split.agg(F.sum(F.xxhash64("series", "period", "role").cast("decimal(38,0)"))).first()[0])
 
 
 def fitted_monthly_model(split: DataFrame, kind: str, name: str, save_as: str):
@@ -128,12 +136,12 @@ def fitted_monthly_model(split: DataFrame, kind: str, name: str, save_as: str):
     inputs. A model already saved for the same training input is loaded
     instead of refitted; a new fit is saved with its input list."""
     spark = split.sparkSession
-    version = _training_version(split)
+    version = _training_version(split, kind, name)
     path = store.version_path(spark, f"models/{save_as}", version)
     label = RETURN_LABEL if kind == "return" else DIRECTION_LABEL
     if name in ("knn", "naive_bayes"):
         return fit_classifier(split, name, MONTHLY_OHLC)
-    if name != "svm" and store.path_exists(spark, path + "/metadata/_SUCCESS"):
+    if name != "svm" and store.is_saved_model(spark, path):
         model = PipelineModel.load(path)
         train, test = _parts(split, MONTHLY_OHLC, label)
         score = MO.score_regression if kind == "return" else MO.score_classification

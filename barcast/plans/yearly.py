@@ -275,6 +275,9 @@ def _fold_accuracy(folded: DataFrame, fold_col: str, trees: int = 50) -> DataFra
 
     results = run_all({f: (lambda f=f: one(f)) for f in values})
     folded.unpersist()
+    if not values:  # no series has enough rows for a fold
+        return folded.limit(0).select(
+            "series", F.lit(0).cast("long").alias("test_rows"), F.lit(0.0).alias("accuracy"), fold_col)
     out = None
     for f in values:
         out = results[f] if out is None else out.unionByName(results[f])

@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,37 +68,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-# Above this many input files a version is named by the file names alone:
-# landed files are immutable, so new data means new names.
-MAX_STAT_FILES = 10_000
+# Part of every version name. Raise it when a job's rules change, so that results
+# stored under the old rules are no longer taken for current.
+RULES = 2
 
 
-def _file_stamps(spark: SparkSession, files: list[str]) -> list[str]:
-    if len(files) > MAX_STAT_FILES:
-        return files
-    stamps = []
-    for f in files:
-        fs, p = filesystem(spark, f)
-        st = fs.getFileStatus(p)
-        stamps.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
-    return stamps
+def _file_stamp(spark: SparkSession, files: list[str]) -> str:
+    """One hash over the names, sizes and modification times of all files; reads no content."""
+    found = spark.read.format("binaryFile").load([unquote(f) for f in files]).select("path", "length", "modificationTime")
+    row = found.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*found.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
 
 
 def fingerprint(*frames: DataFrame, params: object = None) -> str:
     """A version name for the inputs of a job plus its parameters.
 
     A frame read from files is identified by its input files (name, size and
-    modification time; names alone above MAX_STAT_FILES files) and its
-    columns: no data is read, so deciding whether a stored result is current
+    modification time) and its columns: no data is read, so deciding whether a stored result is current
     costs a file listing, not a scan. A frame with no files behind it is
     hashed by content: its row count and the sum of a 64-bit hash of every
     row, one distributed aggregate.
     """
-    parts = []
+    parts = [f"rules:{RULES}"]
     for df in frames:
         files = sorted(df.inputFiles())
         if files:
-            parts.append("files:" + "|".join(_file_stamps(df.sparkSession, files)))
+            parts.append("files:" + _file_stamp(df.sparkSession, files))
         else:
             row = df.agg(
                 F.count(F.lit(1)).alias("n"),
@@ -117,6 +113,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path + "/_SUCCESS")
 
 
+def mark_model_saved(spark: SparkSession, path: str) -> None:
+    """Note that every part of a model is written. Spark marks the parts one by
+    one, so a save cut short would else pass for a whole model."""
+    fs, p = filesystem(spark, path + "/_SAVED")
+    fs.create(p, True).close()
+
+
+def is_saved_model(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path + "/_SAVED")
+
+
 def write_version(
     df: DataFrame,
     name: str,
