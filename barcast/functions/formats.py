@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 EN_DASH = "–"
 
@@ -25,29 +23,12 @@ def year_span(first: Column, last: Column) -> Column:
     return F.concat(F.year(first).cast("string"), F.lit(EN_DASH), F.year(last).cast("string"))
 
 
-def _signed_pct_udf():
-    """The formatter as an Arrow-batched UDF. It is built inside a function so
-    that it is shipped to the Python workers by value: they need pandas, not
-    this package."""
-
-    def signed_pct(values: pd.Series) -> pd.Series:
-        def one(v):
-            if v is None or pd.isna(v):
-                return None
-            sign = "+" if v > 0 else ""
-            return f"{sign}{v:.1f}%"
-
-        return values.map(one)
-
-    return F.pandas_udf(signed_pct, StringType())
-
-
 def signed_pct_text(x: Column) -> Column:
     """One decimal with a '+' when positive: '+12.3%', '-0.4%', '0.0%'.
 
     Rounding is half-to-even on the exact binary value of the double, so
-    0.25 prints as '0.2' and 0.35 (stored just below 0.35) as '0.3'. Spark's
-    `bround` and `format_string` round the shortest decimal text instead, so
-    this presentation column goes through a small Arrow-batched helper.
+    0.25 prints as '0.2' and 0.35 (stored just below 0.35) as '0.3'.
     """
-    return _signed_pct_udf()(x)
+    x = F.nanvl(x.cast("double"), F.lit(None).cast("double"))
+    sign = F.when(x > 0, F.lit("+")).otherwise(F.lit(""))
+    return F.concat(sign, F.regexp_replace(F.format_number(x, 1), ",", ""), F.lit("%"))

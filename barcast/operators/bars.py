@@ -87,3 +87,29 @@ def partial_month_bars(daily: DataFrame, as_of: dt.date) -> DataFrame:
             "open", "high", "low", "close", "avg_volume", "days",
         )
     )
+
+
+def bar_revisions(first: DataFrame, final: DataFrame) -> DataFrame:
+    """Monthly bars of two states of the daily bars side by side, with a status:
+    'added' or 'removed' when only the final or the first state has the bar,
+    'revised' when a price or the mean volume differs, else 'unchanged'."""
+    values = ["open", "high", "low", "close", "avg_volume"]
+
+    def side(daily):
+        bars = daily.groupBy("series", period_start(F.col("ts"), "month").alias("period")).agg(
+            *bar_aggregates(), F.count(F.lit(1)).alias("days")
+        ).dropna(subset=values)
+        change = (F.col("close") - F.col("open")) / F.col("open") * 100
+        return bars.select("series", "period", F.struct("days", *values, change.alias("return_pct")).alias("bar"))
+
+    a, b = side(first).withColumnRenamed("bar", "a"), side(final).withColumnRenamed("bar", "b")
+    same = F.struct(*[f"a.{c}" for c in values]) == F.struct(*[f"b.{c}" for c in values])
+    status = (
+        F.when(F.col("a").isNull(), "added").when(F.col("b").isNull(), "removed")
+        .when(same, "unchanged").otherwise("revised")
+    )
+    return a.join(b, ["series", "period"], "full").select(
+        "series", "period",
+        *[F.col(f"{s}.{c}").alias(f"{name}_{c}") for c in ("days", "close", "return_pct") for s, name in (("a", "first"), ("b", "final"))],
+        status.alias("status"),
+    )

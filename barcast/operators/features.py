@@ -209,15 +209,18 @@ def monthly_macro_feature_table(features: DataFrame, macro: DataFrame) -> DataFr
     return joined.select(*MONTHLY_FEATURE_COLUMNS, *MACRO_CHANGES).dropna()
 
 
-def matched_sample(features: DataFrame, joined: DataFrame) -> DataFrame:
-    """Plain monthly rows from each series' first month in the macro-joined
-    table on; later months missing from the joined table are kept."""
-    starts = joined.groupBy("series").agg(F.min("period").alias("_start"))
-    return (
-        features.join(starts, "series", "inner")
-        .where(F.col("period") >= F.col("_start"))
-        .select("series", "period", "return_pct", "next_return_pct", "next_direction",
-                "trailing_return_pct")
+def matched_sample(features: DataFrame, macro: DataFrame, exact: bool = False) -> DataFrame:
+    """Plain monthly rows from each series' first month with complete macro
+    changes on; later months without them are kept unless `exact` is set."""
+    rows = features.join(F.broadcast(macro.select("period", *MACRO_CHANGES)), "period", "left")
+    complete = F.lit(True)
+    for name, kind in rows.dtypes:
+        complete &= F.col(name).isNotNull()
+        if kind == "double":
+            complete &= ~F.isnan(name)
+    start = F.min(F.when(complete, F.col("period"))).over(Window.partitionBy("series"))
+    return rows.withColumn("_kept", complete if exact else F.col("period") >= start).where("_kept").select(
+        "series", "period", "return_pct", "next_return_pct", "next_direction", "trailing_return_pct"
     )
 
 

@@ -192,18 +192,17 @@ def source_overlap(quotes: DataFrame) -> DataFrame:
     year: how many, on how many the closes differ, and the median ratio of
     exchange to vendor volume (near 1000 when the vendor reports thousands).
 
-    Both feeds are reduced to their latest version per day first; the two
-    sides then meet in one equi-join on (series, ts), each side one row per
-    series and day.
+    The latest versions hold one row per source and time, so conditional
+    aggregates per (series, ts) set the two feeds side by side in one pass.
     """
     versions = _latest_versions(accepted_quotes(quotes), ["series", "ts", "source"])
-
-    def side(src, suffix):
-        return versions.where(F.col("source") == src).select(
-            "series", "ts", F.col("close").alias(f"close_{suffix}"), F.col("volume").alias(f"volume_{suffix}")
-        )
-
-    both = side("exchange_eod", "x").join(side("vendor_eod", "v"), ["series", "ts"], "inner")
+    sides = []
+    for src, suffix in (("exchange_eod", "x"), ("vendor_eod", "v")):
+        mine = F.col("source") == src
+        sides += [F.max(mine).alias(f"has_{suffix}")]
+        sides += [F.max(F.when(mine, F.col(c))).alias(f"{c}_{suffix}") for c in ("close", "volume")]
+    feeds = versions.where(F.col("source").isin("exchange_eod", "vendor_eod"))
+    both = feeds.where("series is not null and ts is not null").groupBy("series", "ts").agg(*sides).where("has_x and has_v")
     ratio = F.try_divide(F.col("volume_x").cast("double"), F.col("volume_v").cast("double"))
     return both.groupBy("series", F.year("ts").alias("year")).agg(
         F.count(F.lit(1)).alias("overlap_days"),

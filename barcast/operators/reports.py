@@ -48,16 +48,16 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 def head_tail(daily: DataFrame, n: int = 5) -> DataFrame:
     """The n earliest ('head') and n latest ('tail') bars of each series; a bar
-    in both is reported once, as 'head'. Planned as a per-series top-k."""
-    asc = Window.partitionBy("series").orderBy("ts")
-    desc = Window.partitionBy("series").orderBy(F.col("ts").desc())
-    ranked = daily.withColumn("_a", F.row_number().over(asc)).withColumn(
-        "_d", F.row_number().over(desc)
+    in both is reported once, as 'head'."""
+    series = Window.partitionBy("series")
+    ranked = daily.withColumn("_rank", F.row_number().over(series.orderBy("ts"))).withColumn(
+        "_bars", F.count(F.lit(1)).over(series)
     )
+    head = F.col("_rank") <= n
     return (
-        ranked.where((F.col("_a") <= n) | (F.col("_d") <= n))
-        .withColumn("end", F.when(F.col("_a") <= n, F.lit("head")).otherwise(F.lit("tail")))
-        .drop("_a", "_d")
+        ranked.where(head | (F.col("_rank") > F.col("_bars") - n))
+        .withColumn("end", F.when(head, F.lit("head")).otherwise(F.lit("tail")))
+        .drop("_rank", "_bars")
     )
 
 
@@ -103,11 +103,12 @@ def return_pivot(features: DataFrame) -> DataFrame:
 def return_histogram(values: DataFrame, col: str = "return_pct", bins: int = 20) -> DataFrame:
     """Equal-width histogram per series, empty bins included.
 
-    One aggregate for the bounds, a narrow join back, and one count per
-    (series, bin); the bin list comes from `sequence`, not a cross join.
+    A window gives each series' bounds beside its values; one aggregate then
+    counts all bins of a series, so the values are read and shuffled once.
     """
+    w = Window.partitionBy("series")
     v = values.select("series", F.col(col).alias("v")).where(F.col("v").isNotNull())
-    bounds = v.groupBy("series").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    v = v.withColumns({"lo": F.min("v").over(w), "hi": F.max("v").over(w)})
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     guess = F.coalesce(F.floor(F.try_divide(F.col("v") - F.col("lo"), width)).cast("int") + 1, F.lit(1))
     # The division can round across an edge; the edges themselves decide:
@@ -118,21 +119,20 @@ def return_histogram(values: DataFrame, col: str = "return_pct", bins: int = 20)
         .when(F.col("v") < F.col("lo") + (guess - 1) * width, guess - 1)
         .otherwise(guess)
     )
-    binned = v.join(bounds, "series").select(
-        "series", F.greatest(F.least(b, F.lit(bins)), F.lit(1)).alias("bin")
-    )
-    counts = binned.groupBy("series", "bin").agg(F.count(F.lit(1)).alias("count"))
-    spine = bounds.select(
-        "series", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
+    binned = v.withColumn("bin", F.greatest(F.least(b, F.lit(bins)), F.lit(1)))
+    counts = binned.groupBy("series").agg(
+        F.first("lo").alias("lo"), F.first("hi").alias("hi"),
+        F.array(*[F.count_if(F.col("bin") == i) for i in range(1, bins + 1)]).alias("counts"),
     )
     return (
-        spine.join(counts, ["series", "bin"], "left")
+        counts.select("series", "lo", "hi", F.posexplode("counts").alias("bin", "count"))
+        .withColumn("bin", F.col("bin") + 1)
         .select(
             "series", "bin",
             (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
             F.when(F.col("bin") == bins, F.col("hi"))
             .otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+            "count",
         )
     )
 
@@ -171,12 +171,28 @@ def yearly_history_report(yearly: DataFrame) -> DataFrame:
 
 
 def missing_periods(bars: DataFrame, unit: str = "month") -> DataFrame:
-    """Months inside each series' span with no bar: a per-series spine from
-    `sequence`, anti-joined against the bars."""
+    """Periods inside each series' span with no bar: the steps between each
+    bar and the next one."""
     step = F.expr(f"interval 1 {unit}")
-    span = bars.groupBy("series").agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
-    spine = span.select("series", F.explode(F.sequence("lo", "hi", step)).alias("period"))
-    return spine.join(bars.select("series", "period"), ["series", "period"], "left_anti")
+    after = F.lead("period").over(Window.partitionBy("series").orderBy("period"))
+    gaps = bars.select("series", (F.col("period") + step).alias("lo"), (after - step).alias("hi"))
+    return gaps.where(F.col("lo") <= F.col("hi")).select(
+        "series", F.explode(F.sequence("lo", "hi", step)).alias("period")
+    )
+
+
+def missing_trading_days(daily: DataFrame) -> DataFrame:
+    """Days between two bars of a series on which only other series traded, with
+    the number of those: gaps in the feed, as no series trades on a holiday.
+
+    The trading days are one row per calendar day, so they are broadcast.
+    """
+    bars = daily.select("series", "ts").where(F.col("ts").isNotNull())
+    traded = bars.groupBy("ts").agg(F.count(F.lit(1)).alias("traded_series"))
+    gaps = missing_periods(bars.select("series", F.to_date("ts").alias("period")), "day")
+    return gaps.select("series", F.col("period").cast("timestamp_ntz").alias("ts")).join(
+        F.broadcast(traded), "ts"
+    ).select("series", "ts", "traded_series")
 
 
 def dedupe_repeated_values(daily: DataFrame) -> DataFrame:

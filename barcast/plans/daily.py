@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barcast.operators import quotes as Q
 from barcast.operators import reports as R
+from barcast.plans.quote_history import merge_new_files
 from barcast.sources import store
 from barcast.sources import tables as T
 from barcast.sources.panel import flatten_quote_panel
@@ -47,38 +48,18 @@ def validate_quotes(spark: SparkSession, root: str, persist: bool = True) -> Dat
 
 
 def upsert_quote_versions(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
-    """Latest version per (series, ts, source), merged into the stored history."""
+    """Latest version per (series, ts, source). With `persist`, files not merged
+    before are merged into the stored history, month by month."""
     arriving = T.quotes(spark, root)
     if not persist:
         return Q.upsert_quote_versions(arriving)
     # one stored history per source folder: feeds from different folders never mix
     tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
-    return merge_into_history(arriving, name=f"quote_history-{tag}")
-
-
-def merge_into_history(arriving: DataFrame, name: str = "quote_history") -> DataFrame:
-    """Merge arriving quote rows into the stored latest-version table.
-
-    The new version is the winner rule applied to the stored rows plus the
-    arriving ones, so the result does not depend on batch boundaries or
-    order, and merging the same rows again changes nothing. A version that
-    already holds this input is reused; a write cut short leaves no
-    `_SUCCESS` marker and is redone on the next run, so a restart neither
-    loses nor duplicates rows.
-    """
-    spark = arriving.sparkSession
-    fp = store.fingerprint(arriving)
-    latest = store.latest_version(spark, name)
-    if latest is not None and latest[1] == fp:
-        return spark.read.parquet(latest[2])
-    rows = Q.accepted_quotes(arriving)
-    if latest is not None:
-        rows = spark.read.parquet(latest[2]).select(*Q.QUOTE_COLUMNS).unionByName(rows)
-    merged = Q.upsert_quote_versions(rows)
-    seq = 1 if latest is None else latest[0] + 1
-    path = store.sequenced_path(spark, name, seq, fp)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return merge_new_files(arriving, f"{store.store_root(spark)}/quote_history-{tag}/by_month")
+
+
+def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:
+    return R.missing_trading_days(load_daily(spark, root))
 
 
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from barcast.operators import features as FT
 from barcast.operators import history as H
 from barcast.operators import macro as M
 from barcast.operators import reports as R
+from barcast.operators.quotes import daily_bars
 from barcast.plans.daily import load_daily
 from barcast.sources import landed_csv as L
 from barcast.sources import store
@@ -37,6 +38,15 @@ def partial_month_bars(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     return B.partial_month_bars(load_daily(spark, root), as_of)
 
 
+def monthly_bar_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How far each monthly bar changed after its month ended: the bar from the
+    quotes that had arrived by then beside the bar from all quotes."""
+    quotes = T.quotes(spark, root)
+    month_end = F.unix_date(F.add_months(F.trunc(F.to_date("ts"), "month"), 1)).cast("long") * 86_400_000_000
+    in_time = quotes.where(F.unix_micros("received_at") < month_end)
+    return B.bar_revisions(daily_bars(in_time), daily_bars(quotes))
+
+
 def missing_months(spark: SparkSession, root: str) -> DataFrame:
     return R.missing_periods(monthly_bars(spark, root), "month")
 
@@ -83,8 +93,8 @@ def commodity_feature_table(spark: SparkSession, root: str) -> DataFrame:
     return FT.commodity_feature_table(monthly_bars(spark, root), macro_feature_table(spark, root))
 
 
-def matched_sample(spark: SparkSession, root: str) -> DataFrame:
-    return FT.matched_sample(monthly_feature_table(spark, root), monthly_macro_feature_table(spark, root))
+def matched_sample(spark: SparkSession, root: str, exact: bool = False) -> DataFrame:
+    return FT.matched_sample(monthly_feature_table(spark, root), macro_feature_table(spark, root), exact)
 
 
 # Reports on features -------------------------------------------------------

@@ -4,8 +4,7 @@ run from raw files to a forecast."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from barcast.operators import models as MO
 from barcast.operators import splits as S
 from barcast.operators.features import MONTHLY_MACRO, MONTHLY_OHLC, YEARLY_STRUCTURAL
 from barcast.plans import features as PF
+from barcast.plans import forecast as FC
 from barcast.plans import modeling as MD
 from barcast.plans import yearly as Y
 from barcast.plans.parallel import run_all
@@ -138,48 +138,70 @@ def feature_importance_ranking(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def approx_knn_direction(spark: SparkSession, root: str, k: int = 5, bucket_length: float = 2.0,
-                         tables: int = 3) -> DataFrame:
-    """Next-month direction from the k nearest earlier months of the same
-    series, found with random-projection hashing on z-scored inputs.
+def monthly_return_importance(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
+    """Importances of the final monthly return model's inputs, ranked ascending.
+    The stored model is used if the input is unchanged."""
+    tables = FC.MonthlyTables(spark, root)
+    try:
+        macro_used, splits, models, _ = FC.fit_monthly_models(tables, rounds)
+        for split, *_ in splits.values():
+            split.unpersist()
+    finally:
+        tables.release()
+    found = MO.feature_importances(models["return_refit"], MONTHLY_MACRO if macro_used else MONTHLY_OHLC)
+    ranked = sorted(found, key=lambda x: (x[1], x[0]))
+    return spark.createDataFrame([(f, v, i) for i, (f, v) in enumerate(ranked, 1)],
+                                 "feature string, importance double, rank int")
+
+
+def nearby_candidates(data: DataFrame, features, lines: int, reach: int) -> DataFrame:
+    """For each test row, training rows of its series that lie close to it on
+    random lines through the feature space.
+
+    On each line the training rows are numbered in order, and a test row takes
+    the `reach` numbers on either side of its own place (more on one side at an
+    end), so it meets 2 * reach training rows a line, or all if there are fewer,
+    however dense its surroundings are. Returns series, period and the number and
+    line of each candidate beside the numbered training rows.
+    """
+    rng = np.random.default_rng(42)
+    places = [sum((F.col(c) * float(x) for c, x in zip(features, rng.normal(size=len(features)))), F.lit(0.0))
+              for _ in range(lines)]
+    w = Window.partitionBy("series", "_line")
+    is_train = (F.col("role") == "train").cast("int")
+    placed = data.select("*", F.posexplode(F.array(*places)).alias("_line", "_at")).withColumns({
+        "_no": F.sum(is_train).over(w.orderBy("_at", "period").rowsBetween(Window.unboundedPreceding, 0)),
+        "_all": F.sum(is_train).over(w),
+    })
+    first = F.greatest(F.lit(1), F.least(F.col("_no") - reach + 1, F.col("_all") - 2 * reach + 1))
+    last = F.least(F.col("_all"), first + 2 * reach - 1)
+    test = placed.where((F.col("role") == "test") & (F.col("_all") > 0)).withColumn("_no", F.explode(F.sequence(first, last)))
+    train = placed.where(F.col("role") == "train").select(
+        "series", "_line", "_no", F.col("period").alias("_p"), F.col("next_direction").alias("_y"),
+        *[F.col(c).alias(f"_t_{c}") for c in features],
+    )
+    return test.join(train, ["series", "_line", "_no"]).dropDuplicates(["series", "period", "_p"])
+
 
-    Each row is hashed into one bucket per hash table; test and training rows
-    meet in an equi-join on (series, table, bucket), so candidates never
-    cross series and the work grows with bucket occupancy rather than with
-    the square of a series' length. Candidates are deduplicated, ranked by
-    exact distance (earlier period first on ties) and the k best vote. The
-    neighbours are approximate: a test row whose buckets hold no earlier
-    training month gets no row.
+def approx_knn_direction(spark: SparkSession, root: str, k: int = 5, lines: int = 6, reach: int = 4) -> DataFrame:
+    """Next-month direction from the k nearest past months of the same series,
+    sought among those close by on random lines through the z-scored inputs.
+
+    A test row is compared with at most 2 * reach * lines training rows, whatever
+    the length of its series, and always finds k if the series has as many and
+    2 * reach is k or more. Ties in distance go to the earlier month.
     """
     split = S.standardize(MD.monthly_split(spark, root), MONTHLY_OHLC)
-    data = MO.usable(split, MONTHLY_OHLC, "next_direction")
-    vec = VectorAssembler(inputCols=list(MONTHLY_OHLC), outputCol="features").transform(data)
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes",
-                                      bucketLength=bucket_length, numHashTables=tables, seed=42)
-    hashed = lsh.fit(vec).transform(vec).select(
-        "series", "period", "role", "next_direction", *MONTHLY_OHLC,
-        F.posexplode("hashes").alias("_table", "_h"),
-    ).withColumn("_bucket", vector_to_array("_h")[0]).drop("_h")
-    test = hashed.where(F.col("role") == "test")
-    train = hashed.where(F.col("role") == "train").select(
-        "series", "_table", "_bucket", F.col("period").alias("_p"),
-        F.col("next_direction").alias("_y"), *[F.col(c).alias(f"_t_{c}") for c in MONTHLY_OHLC],
-    )
+    pairs = nearby_candidates(MO.usable(split, MONTHLY_OHLC, "next_direction"), MONTHLY_OHLC, lines, reach)
     dist = F.sqrt(sum((F.col(c) - F.col(f"_t_{c}")) ** 2 for c in MONTHLY_OHLC))
-    pairs = (
-        test.join(train, ["series", "_table", "_bucket"])
-        .where(F.col("_p") < F.col("period"))
-        .select("series", "period", F.col("next_direction").alias("label"), "_p", "_y", dist.alias("dist"))
-        .dropDuplicates(["series", "period", "_p"])
-    )
-    w = Window.partitionBy("series", "period").orderBy("dist", "_p")
+    w = Window.partitionBy("series", "period").orderBy(dist, "_p")
     nearest = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
     votes = nearest.groupBy("series", "period").agg(
-        F.max("label").alias("label"), F.avg(F.col("_y").cast("double")).alias("probability_up"),
+        F.max("next_direction").cast("int").alias("label"), F.avg(F.col("_y").cast("double")).alias("probability_up"),
         F.count(F.lit(1)).cast("int").alias("neighbours"),
     )
     return votes.select(
-        "series", "period", F.col("label").cast("int").alias("label"),
+        "series", "period", "label",
         F.when(F.col("probability_up") > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
         "probability_up", "neighbours",
     )

@@ -161,29 +161,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def sequenced_path(spark: SparkSession, name: str, seq: int, fp: str) -> str:
-    """Folder of the seq-th version of an incrementally merged table."""
-    return f"{store_root(spark)}/{name}/s={seq:08d}-{fp}"
-
-
-def latest_version(spark: SparkSession, name: str):
-    """(seq, fingerprint, path) of the newest complete version, or None."""
-    best = None
-    base = f"{store_root(spark)}/{name}"
-    for child in child_names(spark, base):
-        if not child.startswith("s="):
-            continue
-        seq_text, _, fp = child[2:].partition("-")
-        if not seq_text.isdigit():
-            continue
-        path = f"{base}/{child}"
-        if not is_complete(spark, path):
-            continue
-        if best is None or int(seq_text) > best[0]:
-            best = (int(seq_text), fp, path)
-    return best
-
-
 def reuse(spark: SparkSession, name: str, version: str, build) -> DataFrame:
     """The stored table `name` for this input version, built and written
     first if no complete copy exists. Expensive results (validation folds,

@@ -22,13 +22,15 @@ from barcast.operators import bars as B
 from barcast.operators import features as FT
 from barcast.operators import quotes as Q
 from barcast.plans import forecast as FC
+from barcast.plans.quote_history import merge_quotes
 from barcast.sources import landed_csv as L
+from barcast.sources import monthly_versions as V
 from barcast.sources import store
 from barcast.sources import tables as T
 
 
 def _stream_dir(spark: SparkSession, name: str, root: str) -> str:
-    tag = hashlib.sha256(root.encode()).hexdigest()[:12]
+    tag = hashlib.sha256(f"{store.RULES}:{root}".encode()).hexdigest()[:12]
     return f"{store.store_root(spark)}/streams/{name}-{tag}"
 
 
@@ -66,49 +68,12 @@ def _version_dir(base: str, batch_id: int) -> str:
     return f"{base}/b={batch_id + 1:010d}"
 
 
-def _month(ts_col: str = "ts"):
-    return F.trunc(F.to_date(ts_col), "month")
-
-
-def _replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite only the partitions of `path` present in `df`. When `path`
-    already exists the rows are checkpointed first, so the write never reads
-    the files it replaces. Rows are range-partitioned on (partition column,
-    series): each task writes one or two partitions, while a large month
-    still spreads over several tasks."""
-    if store.path_exists(df.sparkSession, path):
-        df = store.checkpointed(df)
-    (df.repartitionByRange(column, "series").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
-def merge_quote_batch(batch: DataFrame, batch_id: int, out: str) -> DataFrame | None:
-    """Validate one batch, write its quarantined rows beside the history and
-    merge its accepted rows into the history; returns the merged rows of the
-    months the batch touched (every series), or None for an empty batch.
-
-    The history is partitioned by month. Only the touched months are read
-    (partition pruning), merged with the batch by the latest-version rule and
-    written back, so a batch costs its months, not the whole history. The
-    rule is idempotent, so replaying a batch after a stop changes nothing.
-    """
-    spark = batch.sparkSession
-    validated = Q.validate_quotes(batch)
-    (validated.where(F.col("status") == "quarantined")
+def merge_quote_batch(batch: DataFrame, batch_id: int, out: str) -> list[str]:
+    """Write the batch's quarantined rows beside the history, merge its accepted
+    rows into the months they touch and return these months."""
+    (Q.validate_quotes(batch).where(F.col("status") == "quarantined")
      .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
-    accepted = Q.accepted_quotes(batch).withColumn("month", _month())
-    months = [r[0] for r in accepted.select("month").distinct().collect()]
-    if not months:
-        return None
-    history = f"{out}/history"
-    rows = accepted.drop("month")
-    if store.path_exists(spark, history):
-        prev = spark.read.parquet(history).where(F.col("month").isin(months)).select(*Q.QUOTE_COLUMNS)
-        rows = prev.unionByName(rows)
-    merged = Q.upsert_quote_versions(rows).withColumn("month", _month())
-    _replace_partitions(merged, history, "month")
-    return spark.read.parquet(history).where(F.col("month").isin(months)).drop("month")
+    return merge_quotes(batch, f"{out}/history", batch_id)
 
 
 def _run(stream: DataFrame, out: str, handler) -> None:
@@ -126,12 +91,6 @@ BARS_SCHEMA = ("series string, period date, open double, high double, low double
                "close double, avg_volume double")
 
 
-def _partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not store.path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
-
 def _final(spark: SparkSession, base: str, schema: str) -> DataFrame:
     latest = _latest(spark, base)
     if latest is None:
@@ -144,49 +103,43 @@ def stream_quote_history(spark: SparkSession, root: str, max_files: int | None =
     out = _stream_dir(spark, "quote_history", root)
     _run(read_stream(spark, root, "quotes", max_files), out,
          lambda df, bid: merge_quote_batch(df, bid, out))
-    return _partitioned(spark, f"{out}/history", HISTORY_SCHEMA).select(*Q.QUOTE_COLUMNS)
+    return V.read_months(spark, f"{out}/history", HISTORY_SCHEMA).select(*Q.QUOTE_COLUMNS)
 
 
-def _update_monthly_bars(touched: DataFrame, out: str) -> None:
-    """Recompute the bars of the touched months from their merged rows and
-    replace those month partitions of the bars table."""
-    fresh = B.monthly_bars(Q.daily_bars(touched)).withColumn("month", F.col("period"))
-    _replace_partitions(fresh, f"{out}/bars", "month")
+def update_monthly_bars(spark: SparkSession, months: list[str], batch_id: int, out: str) -> None:
+    """Recompute the bars of the given months from the history. A month left
+    without a complete bar leaves the table."""
+    if V.is_published(spark, f"{out}/bars", batch_id):
+        return
+    rows = V.read_months(spark, f"{out}/history", HISTORY_SCHEMA, months)
+    fresh = B.monthly_bars(Q.daily_bars(rows)).withColumn("month", V.month_of("period"))
+    V.write_months(fresh, f"{out}/bars", batch_id, months, ["series"])
 
 
 def stream_monthly_bars(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Monthly bars revised in place as late or restated quotes arrive: each
-    batch recomputes exactly the months it touches from the merged history
-    and replaces those partitions of the bars table."""
+    """Monthly bars revised as late or restated quotes arrive: each batch
+    recomputes exactly the months it touches from the merged history."""
     out = _stream_dir(spark, "monthly_bars", root)
 
     def handle(batch: DataFrame, bid: int):
-        touched = merge_quote_batch(batch, bid, out)
-        if touched is not None:
-            _update_monthly_bars(touched, out)
+        update_monthly_bars(spark, merge_quote_batch(batch, bid, out), bid, out)
 
     _run(read_stream(spark, root, "quotes", max_files), out, handle)
-    return _partitioned(spark, f"{out}/bars", BARS_SCHEMA).select(*B.BAR_COLUMNS)
+    return V.read_months(spark, f"{out}/bars", BARS_SCHEMA).select(*B.BAR_COLUMNS)
 
 
 def _current_month_daily(spark: SparkSession, out: str):
     """(as_of, daily bars of as_of's month): as_of is the day after the latest
-    daily bar. Only the newest month partition of the history is read."""
-    history = f"{out}/history"
-    months = [c for c in store.child_names(spark, history) if c.startswith("month=")]
+    daily bar. Only the newest month of the history is read."""
+    months = [m for m in V.month_versions(spark, f"{out}/history") if m != V.NO_MONTH]
     if not months:
         return None, None
-    last = max(months)
-    daily = Q.daily_bars(spark.read.parquet(f"{history}/{last}"))
-    top = daily.agg(F.max("ts").alias("m")).first()["m"]
-    if top is None:
-        return None, None
-    as_of = top.date() + dt.timedelta(days=1)
-    month = as_of.replace(day=1).isoformat()
-    current = f"{history}/month={month}"
-    if not store.path_exists(spark, current):
-        return as_of, daily.where(F.lit(False))
-    return as_of, Q.daily_bars(spark.read.parquet(current))
+
+    def daily(month):
+        return Q.daily_bars(V.read_months(spark, f"{out}/history", HISTORY_SCHEMA, [month]))
+
+    as_of = daily(max(months)).agg(F.max("ts")).first()[0].date() + dt.timedelta(days=1)
+    return as_of, daily(as_of.replace(day=1).isoformat())
 
 
 PARTIAL_SCHEMA = ("series string, period date, open double, high double, low double, "
@@ -223,13 +176,11 @@ def stream_live_forecast(spark: SparkSession, root: str, max_files: int | None =
     macro_quotes = T.macro_quotes(spark, root)
 
     def handle(batch: DataFrame, bid: int):
-        touched = merge_quote_batch(batch, bid, out)
-        if touched is not None:
-            _update_monthly_bars(touched, out)
+        update_monthly_bars(spark, merge_quote_batch(batch, bid, out), bid, out)
         as_of, daily = _current_month_daily(spark, out)
         if as_of is None:
             return
-        bars = spark.read.parquet(f"{out}/bars").select(*B.BAR_COLUMNS)
+        bars = V.read_months(spark, f"{out}/bars", BARS_SCHEMA).select(*B.BAR_COLUMNS)
         monthly = FT.monthly_feature_table(bars)
         now = FC.nowcast_from(daily, monthly, macro_quotes, tables.last_close, tables.macro, as_of)
         FC.score_nowcast(now, models, macro_used, as_of).write.mode("overwrite").parquet(
@@ -244,18 +195,26 @@ def stream_live_forecast(spark: SparkSession, root: str, max_files: int | None =
                   "bullish_pct double, bearish_pct double")
 
 
+def ingest_landed_batch(files: DataFrame, batch_id: int, root: str, out: str) -> None:
+    """Parse one batch of landed files. The lines are looked up when the batch
+    runs, so lines landed since the stream started count, and only the batch's
+    range of file ids is read."""
+    spark = files.sparkSession
+    ids = files.agg(F.min("file_id"), F.max("file_id")).first()
+    lines = T.read_table(spark, root, "csv_lines").where(F.col("file_id").between(*ids))
+    mine = lines.join(files.select("file_id"), "file_id", "left_semi")
+    L.landed_csv_daily_rows(files, mine).write.mode("overwrite").parquet(f"{out}/rows/batch={batch_id}")
+    L.rejected_csv_files(files, mine).write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}")
+
+
 def stream_landed_csv_ingest(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Landed files parsed as they arrive: each batch of new file rows is bound
-    to its lines, accepted rows are written under the batch id and rejected
-    files listed beside them; the source checkpoint makes each file_id count
-    once across restarts."""
+    """Landed files parsed as they arrive: accepted rows are written under the
+    batch id and rejected files listed beside them; the source checkpoint makes
+    each file_id count once across restarts."""
     out = _stream_dir(spark, "landed_csv", root)
-    lines = T.read_table(spark, root, "csv_lines")
 
     def handle(files: DataFrame, bid: int):
-        mine = lines.join(files.select("file_id"), "file_id", "left_semi")
-        L.landed_csv_daily_rows(files, mine).write.mode("overwrite").parquet(f"{out}/rows/batch={bid}")
-        L.rejected_csv_files(files, mine).write.mode("overwrite").parquet(f"{out}/rejected/batch={bid}")
+        ingest_landed_batch(files, bid, root, out)
 
     _run(read_stream(spark, root, "csv_files", max_files), out, handle)
     rows_dir = f"{out}/rows"

@@ -9,9 +9,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from barcast.operators import bars as B
 from barcast.operators import features as FT
 from barcast.operators import macro as M
 from barcast.operators import reports as R
+from barcast.plans.studies import nearby_candidates
 
 BAR_SCHEMA = "series string, period date, open double, high double, low double, close double, avg_volume double"
 
@@ -131,9 +133,14 @@ def test_matched_sample_starts_at_first_joined_month(spark):
         [("S", month(i), float(i), 1.0, 1, 2.0) for i in range(6)],
         "series string, period date, return_pct double, next_return_pct double, next_direction int, trailing_return_pct double",
     )
-    joined = spark.createDataFrame([("S", month(3)), ("S", month(5))], "series string, period date")
-    out = FT.matched_sample(feats, joined).collect()
+    macro = spark.createDataFrame(
+        [(month(i), *[1.0] * 5, None if i in (1, 4) else 1.0) for i in (1, 3, 4, 5)],
+        "period date, " + ", ".join(f"{c} double" for c in FT.MACRO_CHANGES),
+    )
+    out = FT.matched_sample(feats, macro).collect()
     assert sorted(r["period"] for r in out) == [month(3), month(4), month(5)]
+    out = FT.matched_sample(feats, macro, exact=True).collect()
+    assert sorted(r["period"] for r in out) == [month(3), month(5)]
 
 
 def test_volume_change_zero_is_missing(spark):
@@ -203,3 +210,32 @@ def test_histogram_matches_edge_rule(spark, sf001):
                 b = next((k for k in range(1, 21) if lo + (k - 1) * w <= v < lo + k * w), 20)
             want[b - 1] += 1
         assert [got[(s, k)] for k in range(1, 21)] == want, s
+
+
+def test_missing_trading_days_need_another_series(spark):
+    day = lambda d: dt.datetime(2024, 5, d)
+    rows = [("A", day(d)) for d in (1, 2, 6, 7)] + [("B", day(d)) for d in (2, 3, 7, 8)] + [("C", day(3))]
+    out = R.missing_trading_days(spark.createDataFrame(rows, "series string, ts timestamp_ntz")).collect()
+    assert sorted(tuple(r) for r in out) == [("A", day(3), 2), ("B", day(6), 1)]
+
+
+def test_bar_revisions_status(spark):
+    def bars(rows):
+        rows = [(s, dt.datetime(2024, m, 1), 1.0, 3.0, 1.0, c, 5) for s, m, c in rows]
+        return spark.createDataFrame(rows, "series string, ts timestamp_ntz, open double, high double, low double, close double, volume long")
+
+    out = B.bar_revisions(bars([("S", 1, 1.0), ("S", 2, 2.0), ("S", 3, 1.0)]), bars([("S", 1, 1.0), ("S", 2, 3.0), ("S", 4, 1.0)]))
+    got = {r["period"].month: (r["status"], r["first_close"], r["final_close"], r["final_return_pct"]) for r in out.collect()}
+    assert got == {1: ("unchanged", 1.0, 1.0, 0.0), 2: ("revised", 2.0, 3.0, 200.0),
+                   3: ("removed", 1.0, None, None), 4: ("added", None, 1.0, 0.0)}
+
+
+def test_nearby_months_are_enough_and_few(spark):
+    rows = [("S", month(i), "train" if i < 80 else "test", i % 2, float(i * 37 % 100), float(i * 61 % 100)) for i in range(100)]
+    rows += [("T", month(i), "train" if i < 3 else "test", 1, 0.0, 0.0) for i in range(4)]
+    data = spark.createDataFrame(rows, "series string, period date, role string, next_direction int, a double, b double")
+    pairs = nearby_candidates(data, ["a", "b"], lines=2, reach=3)
+    found = {(r["series"], r["period"]): r["count"] for r in pairs.groupBy("series", "period").count().collect()}
+    assert found.pop(("T", month(3))) == 3
+    assert len(found) == 20 and all(6 <= n <= 12 for n in found.values())
+    assert pairs.where("_p >= period").isEmpty()

@@ -5,12 +5,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from barcast.operators import bars as B
 from barcast.operators import quotes as Q
 from barcast.sources import landed_csv as L
+from barcast.plans import daily
+from barcast.sources import monthly_versions as V
+from barcast.sources import store
 from barcast.sources import tables as T
 from barcast.streaming import quotes_stream as QS
 from conftest import assert_frames_equal
@@ -27,8 +31,25 @@ def land_in_pieces(spark, src_root, name, pieces, order):
     return root
 
 
-def test_quote_streams_equal_batch(spark, odd):
+def stop_before_publishing(monkeypatch, table, version, run):
+    """Run a stream and stop it after a version's files are written but before they are published."""
+    names = store.child_names
+
+    def stop(spark, path):
+        if path.endswith(f"{table}/b={version}"):
+            raise RuntimeError("stopped")
+        return names(spark, path)
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "child_names", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+
+
+def test_quote_streams_equal_batch(spark, odd, monkeypatch):
     root = land_in_pieces(spark, odd, "quotes", 4, "received_at")
+    stop_before_publishing(monkeypatch, "history", 1, lambda: QS.stream_quote_history(spark, root, max_files=1))
+    stop_before_publishing(monkeypatch, "bars", 2, lambda: QS.stream_monthly_bars(spark, root, max_files=1))
     history = QS.stream_quote_history(spark, root, max_files=1)
     assert_frames_equal(history, Q.upsert_quote_versions(T.quotes(spark, odd)).toPandas(),
                         ["series", "ts", "source"])
@@ -39,12 +60,48 @@ def test_quote_streams_equal_batch(spark, odd):
     assert again.count() == monthly.count()
 
 
-def test_partial_month_stream(spark, odd):
+def test_month_without_bars_leaves_the_table(spark, tmp_path):
+    at = dt.datetime(2024, 5, 2)
+    def quote(close, received):
+        return spark.createDataFrame(
+            [("S", at, 1.0, 1.0, 1.0, close, 5 if received == 1 else None, None, "vendor_eod", dt.datetime(2024, 6, received))],
+            QS.HISTORY_SCHEMA)
+    out = str(tmp_path)
+    for batch, rows in enumerate([quote(1.0, 1), quote(1.0, 2)]):
+        QS.update_monthly_bars(spark, QS.merge_quote_batch(rows, batch, out), batch, out)
+        assert V.read_months(spark, f"{out}/bars", QS.BARS_SCHEMA).count() == 1 - batch
+
+
+def test_lines_landed_after_the_first_batch_count(spark, odd, tmp_path):
+    files, lines = T.read_table(spark, odd, "csv_files"), T.read_table(spark, odd, "csv_lines")
+    middle = files.approxQuantile("file_id", [0.5], 0.0)[0]
+    root, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for batch, part in enumerate([F.col("file_id") <= middle, F.col("file_id") > middle]):
+        lines.where(part).write.mode("append").parquet(f"{root}/csv_lines.parquet")
+        QS.ingest_landed_batch(files.where(part), batch, root, out)
+    got = spark.read.parquet(f"{out}/rows").select(*L.LANDED_COLUMNS)
+    assert_frames_equal(got, L.landed_csv_daily_rows(files, lines).toPandas(), ["file_id", "line_no"])
+
+
+def test_only_new_files_are_merged(spark, odd):
+    root = land_in_pieces(spark, odd, "quotes", 1, "received_at")
+    daily.upsert_quote_versions(spark, root)
+    late = T.quotes(spark, odd).where("close > 0 and ts is not null").orderBy("ts", "series").limit(1)
+    late.withColumn("received_at", F.lit(dt.datetime(2030, 1, 1))).write.mode("append").parquet(f"{root}/quotes.parquet")
+    got = daily.upsert_quote_versions(spark, root)
+    assert_frames_equal(got, Q.upsert_quote_versions(T.quotes(spark, root)).toPandas(), ["series", "ts", "source"])
+    rewritten = [f for f in got.inputFiles() if "/b=1/" in f]
+    assert {f.split("/month=")[1].split("/")[0] for f in rewritten} == {late.first()["ts"].strftime("%Y-%m-01")}
+    assert len(got.inputFiles()) > len(rewritten)
+
+
+def test_partial_month_stream(spark, odd, monkeypatch):
     root = land_in_pieces(spark, odd, "quotes", 3, "received_at")
+    stop_before_publishing(monkeypatch, "history", 2, lambda: QS.stream_partial_month_bars(spark, root, max_files=1))
     got = QS.stream_partial_month_bars(spark, root, max_files=1)
-    daily = Q.daily_bars(T.quotes(spark, odd))
-    last = daily.agg(F.max("ts")).first()[0]
-    want = B.partial_month_bars(daily, last.date() + dt.timedelta(days=1))
+    bars = Q.daily_bars(T.quotes(spark, odd))
+    last = bars.agg(F.max("ts")).first()[0]
+    want = B.partial_month_bars(bars, last.date() + dt.timedelta(days=1))
     assert_frames_equal(got, want.toPandas(), ["series"])
 
 
@@ -58,7 +115,7 @@ def test_landed_csv_stream(spark, odd):
     assert_frames_equal(got, L.landed_csv_daily_rows(files, lines).toPandas(), ["file_id", "line_no"])
 
 
-def test_live_forecast_stream_equals_batch(spark, odd):
+def test_live_forecast_stream_equals_batch(spark, odd, monkeypatch):
     from barcast.plans import forecast
 
     root = land_in_pieces(spark, odd, "quotes", 3, "received_at")
@@ -67,5 +124,6 @@ def test_live_forecast_stream_equals_batch(spark, odd):
     daily = Q.daily_bars(T.quotes(spark, odd))
     as_of = daily.agg(F.max("ts")).first()[0].date() + dt.timedelta(days=1)
     batch = forecast.forecast_next_month(spark, root, as_of=as_of, rounds=5)
+    stop_before_publishing(monkeypatch, "bars", 1, lambda: QS.stream_live_forecast(spark, root, max_files=1, rounds=5))
     streamed = QS.stream_live_forecast(spark, root, max_files=1, rounds=5)
     assert_frames_equal(streamed, batch.toPandas(), ["series"])
