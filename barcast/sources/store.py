@@ -3,8 +3,8 @@
 Jobs that materialise results (feature tables, metrics, forecasts, fitted
 models) write them under one store root. The root is the setting
 `barcast.store.dir`, else a `barcast-store` folder inside the cluster's shared
-checkpoint folder (`spark.checkpoint.dir`). Nothing is written to a
-machine-local temporary folder.
+checkpoint folder (`spark.checkpoint.dir`). Only a session on one
+machine that names neither gets a temporary folder.
 
 Tables are written atomically by version: a table lives in
 `<root>/<name>/v=<fingerprint>/`, a version is complete once Spark has
@@ -41,7 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     d = sc.getCheckpointDir()
     if d:
         return d.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-"))
         return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
