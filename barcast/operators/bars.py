@@ -89,6 +89,16 @@ def partial_month_bars(daily: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def month_to_date_bars(daily: DataFrame, day: int) -> DataFrame:
+    """The bar of every month as it stood on the given day of it: daily bars
+    before that day. Rows with missing values are kept."""
+    return (
+        daily.where(F.dayofmonth("ts") < day)
+        .groupBy("series", period_start(F.col("ts"), "month").alias("period"))
+        .agg(*bar_aggregates(), F.count(F.lit(1)).cast("int").alias("days"))
+    )
+
+
 def bar_revisions(first: DataFrame, final: DataFrame) -> DataFrame:
     """Monthly bars of two states of the daily bars side by side, with a status:
     'added' or 'removed' when only the final or the first state has the bar,

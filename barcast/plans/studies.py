@@ -18,6 +18,8 @@ from barcast.plans import forecast as FC
 from barcast.plans import modeling as MD
 from barcast.plans import yearly as Y
 from barcast.plans.parallel import run_all
+from barcast.sources import store
+from barcast.sources import tables as T
 
 # Inputs of the commodity study, in its own order, without and with the
 # gold and currency changes.
@@ -110,6 +112,92 @@ def macro_phase_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def macro_input_gain(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
+    """Each model with and without the six macro inputs, fitted and scored on
+    exactly the same months: both scores (mean absolute error of returns,
+    accuracy of directions) and the months on which either variant is closer."""
+    split = S.chronological_split(PF.monthly_macro_feature_table(spark, root)).persist()
+    fits = {"return": (MD.fit_regressor, MO.REGRESSORS), "direction": (MD.fit_classifier, ("logistic", "forest", "boosted"))}
+    error = F.abs(F.col("label") - F.col("prediction")).cast("double")
+
+    def errors(task, model, variant, inputs):
+        _, scored = fits[task][0](split, model, inputs, rounds=rounds)
+        return MD.materialise(scored.select(
+            F.lit(task).alias("task"), F.lit(model).alias("model"), "series", "period", error.alias(variant)))
+
+    parts = {}
+    if not split.where("role = 'train'").isEmpty():
+        parts = run_all({
+            (variant, task, model): (lambda t=task, m=model, v=variant, i=inputs: errors(t, m, v, i))
+            for variant, inputs in (("base", MONTHLY_OHLC), ("macro", MONTHLY_MACRO))
+            for task, (_, models) in fits.items() for model in models
+        })
+
+    def all_errors(variant):
+        out = spark.createDataFrame([], f"task string, model string, series string, period date, {variant} double")
+        for (v, *_), part in parts.items():
+            out = out.unionByName(part) if v == variant else out
+        return out
+
+    def score(variant):
+        return F.avg(F.when(F.col("task") == "return", F.col(variant)).otherwise(1 - F.col(variant))).alias(f"{variant}_score")
+
+    out = MD.materialise(all_errors("base").join(
+        all_errors("macro"), ["task", "model", "series", "period"]
+    ).groupBy("task", "model").agg(
+        F.count(F.lit(1)).alias("test_rows"), score("base"), score("macro"),
+        F.count_if(F.col("macro") < F.col("base")).alias("macro_better"),
+        F.count_if(F.col("macro") > F.col("base")).alias("base_better"),
+        F.count_if(F.col("macro") == F.col("base")).alias("equal"),
+    ))
+    for df in (split, *parts.values()):
+        df.unpersist()
+    return out
+
+
+def monthly_walk_forward_validation(spark: SparkSession, root: str, k: int = 5, models=MO.CLASSIFIERS,
+                                    rounds: int = 100) -> DataFrame:
+    """Walk-forward accuracy of the monthly direction models per (series, model,
+    fold); computed once per input and reused from the store."""
+    version = store.fingerprint(T.quotes(spark, root), params={"k": k, "models": list(models), "rounds": rounds})
+    return store.reuse(spark, "monthly_walk_forward_validation", version,
+                       lambda: monthly_fold_scores(PF.monthly_feature_table(spark, root), k, models, rounds))
+
+
+def monthly_fold_scores(table: DataFrame, k: int, models, rounds: int = 100) -> DataFrame:
+    """One fit per fold and pooled model, on the training rows of every series
+    with both directions among them. Rows with a missing input count when folds
+    are formed, but are neither fitted nor scored. Accuracy is null for a series
+    that can't be trained in a fold or gets no prediction there."""
+    folds = S.walk_forward_folds(table, k).persist()
+    rows = MO.usable(folds, MONTHLY_OHLC, MD.DIRECTION_LABEL)
+    sizes = rows.groupBy("series", "fold").agg(
+        (F.count_distinct(F.when(F.col("role") == "train", F.col(MD.DIRECTION_LABEL))) == 2).alias("trainable"),
+        F.count_if(F.col("role") == "test").alias("test_rows"),
+    )
+    flags = folds.select("series", "fold").distinct().join(sizes, ["series", "fold"], "left").fillna(
+        {"trainable": False, "test_rows": 0}).persist()
+    ready = rows.join(flags.where("trainable").select("series", "fold"), ["series", "fold"])
+
+    def one(fold, model):
+        _, scored = MD.fit_classifier(ready.where(F.col("fold") == fold), model, MONTHLY_OHLC, rounds=rounds)
+        return MD.materialise(scored.groupBy("series").agg(
+            F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")
+        ).withColumns({"fold": F.lit(fold), "model": F.lit(model)}))
+
+    fitted = [r["fold"] for r in flags.where("trainable").select("fold").distinct().collect()]  # k at most
+    parts = run_all({(f, m): (lambda f=f, m=m: one(f, m)) for f in fitted for m in models})
+    scores = table.sparkSession.createDataFrame([], "series string, accuracy double, fold int, model string")
+    for part in parts.values():
+        scores = scores.unionByName(part)
+    grid = flags.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
+    out = MD.materialise(grid.join(scores, ["series", "fold", "model"], "left").select(
+        "series", "model", F.col("fold").cast("int"), "trainable", "test_rows", "accuracy"))
+    for df in (folds, flags, *parts.values()):
+        df.unpersist()
+    return out
+
+
 def _yearly_refit(spark: SparkSession, root: str):
     split, _, models = Y.yearly_models(spark, root)
     split.unpersist()
