@@ -177,7 +177,7 @@ def monthly_fold_scores(table: DataFrame, k: int, models, rounds: int = 100) ->
     )
     flags = folds.select("series", "fold").distinct().join(sizes, ["series", "fold"], "left").fillna(
         {"trainable": False, "test_rows": 0}).persist()
-    ready = rows.join(flags.where("trainable").select("series", "fold"), ["series", "fold"])
+    ready = rows.join(flags.where("trainable").select("series", "fold"), ["series", "fold"]).persist()
 
     def one(fold, model):
         _, scored = MD.fit_classifier(ready.where(F.col("fold") == fold), model, MONTHLY_OHLC, rounds=rounds)
@@ -193,7 +193,7 @@ def monthly_fold_scores(table: DataFrame, k: int, models, rounds: int = 100) ->
     grid = flags.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
     out = MD.materialise(grid.join(scores, ["series", "fold", "model"], "left").select(
         "series", "model", F.col("fold").cast("int"), "trainable", "test_rows", "accuracy"))
-    for df in (folds, flags, *parts.values()):
+    for df in (folds, flags, ready, *parts.values()):
         df.unpersist()
     return out
 
