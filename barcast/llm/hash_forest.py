@@ -25,6 +25,7 @@ TREES = 48
 BITS = 24
 BLOCK = 16_384
 GROUP = 2_048
+LEAST = 1_000  # rows that a query is compared with in any block, if it has as many
 
 
 def tree_strings(vectors: np.ndarray, seed: int = 11) -> np.ndarray:
@@ -34,24 +35,29 @@ def tree_strings(vectors: np.ndarray, seed: int = 11) -> np.ndarray:
     return np.stack([((vectors @ draw.standard_normal((vectors.shape[1], BITS))) > 0) @ places for _ in range(TREES)])
 
 
-def candidates(strings: np.ndarray, queries: np.ndarray, enough: int) -> np.ndarray:
-    """For each query, which rows the synchronous ascent through all trees reaches."""
+def candidates(strings: np.ndarray, queries: np.ndarray, own: tuple[np.ndarray, np.ndarray], enough: int) -> np.ndarray:
+    """For each query, which rows the synchronous ascent through all trees reaches.
+
+    It ends at `enough` distinct rows, or at all there are. own: pairs of a query
+    and its own row, which is never reached.
+    """
     order = np.argsort(strings, 1, kind="stable")
     trees = np.take_along_axis(strings, order, 1)
-    lo, hi = np.zeros(queries.shape, np.int64), np.zeros(queries.shape, np.int64)
+    lo = np.stack([np.searchsorted(tree, q) for tree, q in zip(trees, queries)])
+    hi = lo.copy()
+    reached = np.zeros((queries.shape[1], strings.shape[1]), bool)
     climbing = np.arange(queries.shape[1])
     for free in range(BITS + 1):  # bits at the end that no longer have to match
         prefix = queries[:, climbing] >> free
         for t, tree in enumerate(trees):
-            lo[t, climbing] = np.searchsorted(tree, prefix[t] << free)
-            hi[t, climbing] = np.searchsorted(tree, (prefix[t] + 1) << free)
-        climbing = climbing[(hi - lo)[:, climbing].sum(0) < enough]
+            first, last = np.searchsorted(tree, prefix[t] << free), np.searchsorted(tree, (prefix[t] + 1) << free)
+            for begin, end in ((first, lo[t, climbing]), (hi[t, climbing], last)):  # what this bit adds on either side
+                reached[np.repeat(climbing, end - begin), order[t, ragged(begin, end - begin)]] = True
+            lo[t, climbing], hi[t, climbing] = first, last
+        reached[own] = False
+        climbing = climbing[np.count_nonzero(reached[climbing], 1) < enough]
         if not len(climbing):
             break
-    reached = np.zeros((queries.shape[1], strings.shape[1]), bool)
-    for t in range(len(trees)):
-        size = hi[t] - lo[t]
-        reached[np.repeat(np.arange(len(size)), size), order[t, ragged(lo[t], size)]] = True
     return reached
 
 
@@ -69,10 +75,10 @@ def _search_block(k: int, share: float):
         found: list[tuple[np.ndarray, ...]] = []
         if len(rows) and len(queries):
             strings = tree_strings(vectors)
-            reached = candidates(strings[:, rows], strings[:, queries], max(k + 1, int(share * len(rows))))
+            own = np.intersect1d(ids[queries], ids[rows], return_indices=True)[1:]
+            reached = candidates(strings[:, rows], strings[:, queries], own, max(k, LEAST, int(share * len(rows))))
             unit = vectors / np.sqrt((vectors * vectors).sum(1))[:, None]
             rough = np.where(reached, unit[queries] @ unit[rows].T, -np.inf)
-            rough[ids[queries][:, None] == ids[rows][None, :]] = -np.inf
             last = np.partition(rough, -min(k, len(rows)), 1)[:, -min(k, len(rows))]
             q, r = np.nonzero((rough >= last[:, None] - 1e-9) & (rough > -np.inf))
             score = cosine(vectors[queries[q]], vectors[rows[r]])
@@ -93,9 +99,9 @@ def nearest(
 
     Returns (query_id, rank, key, score), rank from 1, ties to the smaller key,
     a query never its own neighbour; fewer than k rows if there are no more.
-    share: the part of each block that the ascent has to reach, counted over all
-    trees. Half finds 97 % of the true neighbours even among vectors without any
-    structure; clustered ones need far less. Null, empty and zero vectors and
+    share: the part of each block's rows that the ascent has to reach, LEAST rows at
+    any rate. Half finds over 90 % of the true neighbours even among vectors without
+    any structure; clustered ones need far less. Null, empty and zero vectors and
     those with null or non-finite components take no part; vectors of different
     lengths aren't compared. Keys are whole numbers; of rows with equal keys one counts.
     """

@@ -202,6 +202,19 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert len({r.query_id for r in found}) == 41 and hits >= 0.9 * 5 * 41
 
 
+@pytest.mark.parametrize("count", [6, 50, 500, 2000])
+def test_nearest_vectors_of_small_and_large_tables(spark, count):
+    x = np.random.default_rng(count).standard_normal((count, 64))
+    step = max(1, count // 50)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest(rows, f"vec_id % {step} = 0").collect()}
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    score = x @ x.T
+    np.fill_diagonal(score, -9)
+    true = {(q, int(i)) for q in range(0, count, step) for i in np.argsort(-score[q])[:5]}
+    assert len(found) == len(true) and len(found & true) >= 0.9 * len(true)
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     entries = [("bad.com", "spam", "2024-01-10"), ("bad.com", "spam", "2024-01-12"), ("bad.com", None, "2024-02-01"), ("a.bad.com", "adult", "2024-01-15"), (None, "spam", "2024-01-01")]
     entries = spark.createDataFrame(entries, "domain string, category string, day string").selectExpr("domain", "category", "to_timestamp(day) listed_at")
