@@ -78,9 +78,12 @@ def _search_block(k: int, share: float):
             own = np.intersect1d(ids[queries], ids[rows], return_indices=True)[1:]
             reached = candidates(strings[:, rows], strings[:, queries], own, max(k, LEAST, int(share * len(rows))))
             unit = vectors / np.sqrt((vectors * vectors).sum(1))[:, None]
-            rough = np.where(reached, unit[queries] @ unit[rows].T, -np.inf)
-            last = np.partition(rough, -min(k, len(rows)), 1)[:, -min(k, len(rows))]
-            q, r = np.nonzero((rough >= last[:, None] - 1e-9) & (rough > -np.inf))
+            theirs, close = unit[rows], []
+            for query, hit in zip(unit[queries], reached):
+                near = np.flatnonzero(hit)
+                rough = theirs[near] @ query
+                close.append(near[rough >= np.partition(rough, -k)[-k] - 1e-9] if len(near) > k else near)
+            q, r = np.repeat(np.arange(len(close)), [len(c) for c in close]), np.concatenate(close)
             score = cosine(vectors[queries[q]], vectors[rows[r]])
             order = np.lexsort((ids[rows[r]], -score, q))
             place = np.arange(len(q)) - np.searchsorted(q, q)  # q is sorted
