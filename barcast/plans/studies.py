@@ -5,6 +5,7 @@ run from raw files to a forecast."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -271,23 +272,87 @@ def nearby_candidates(data: DataFrame, features, lines: int, reach: int) -> Data
     return test.join(train, ["series", "_line", "_no"]).dropDuplicates(["series", "period", "_p"])
 
 
+def nearest_months(data: DataFrame, features, k: int, lines: int, reach: int, block: int = 16_384, group: int = 2_048) -> DataFrame:
+    """The k training rows nearest to each test row of their series, by Euclidean
+    distance and then period; all of them if there are fewer.
+
+    The kth best of `nearby_candidates` bounds how far the neighbours can be.
+    Within that distance every training row is considered: a series is dealt into
+    blocks of about `block` training rows, which groups of about `group` test rows
+    visit one by one, and a block into small cells, of which a test row skips those
+    beyond its bound. Returns series, period, next_direction, and the neighbour's
+    period _p, direction _y and squared distance.
+    """
+    inputs = list(features)
+    dist = F.sqrt(sum((F.col(c) - F.col(f"_t_{c}")) ** 2 for c in inputs))
+    bounds = nearby_candidates(data, inputs, lines, reach).groupBy("series", "period").agg(
+        F.sort_array(F.collect_list(dist)).alias("_near")
+    ).select("series", "period", F.get("_near", F.lit(k - 1)).alias("_bound"))
+    sizes = data.groupBy("series").agg(
+        F.expr(f"count_if(role = 'train') div {block}").alias("_blocks"), F.expr(f"count_if(role = 'test') div {group}").alias("_groups"))
+    rows = data.select("series", "period", "role", "next_direction", F.array(*[F.col(c).cast("double") for c in inputs]).alias("_x")).join(sizes, "series")
+
+    def dealt(role: str, own: str, other: str) -> DataFrame:
+        """Each row in one part of its own side, and in every part of the other."""
+        return rows.where(F.col("role") == role).withColumns({
+            own: F.pmod(F.xxhash64("period"), F.col(f"{own}s") + 1), other: F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s")))})
+
+    columns = ["series", "period", "role", "next_direction", "_x", "_block", "_group"]
+    parts = dealt("train", "_block", "_group").select(*columns, F.lit(None).cast("double").alias("_bound")).unionByName(
+        dealt("test", "_group", "_block").join(bounds, ["series", "period"], "left").select(*columns, "_bound"))
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        train = pdf[pdf["role"] == "train"].sort_values("period").reset_index(drop=True)
+        test = pdf[pdf["role"] == "test"].reset_index(drop=True)
+        if train.empty or test.empty:
+            return pd.DataFrame(columns=["series", "period", "next_direction", "_p", "_y", "_squared"])
+        x, q = np.stack(train["_x"]), np.stack(test["_x"])
+        bound = test["_bound"].fillna(np.inf).to_numpy() ** 2 * (1 + 1e-9)  # sums may be rounded differently
+        best, who = np.full((len(q), k), np.inf), np.full((len(q), k), len(x))
+        cells = [np.arange(len(x))]
+        while cells:
+            cell = cells.pop()
+            own = x[cell]
+            low, high = own.min(0), own.max(0)
+            near = np.flatnonzero((np.maximum(np.maximum(low - q, q - high), 0) ** 2).sum(1) <= bound)
+            if not len(near):
+                continue
+            if len(cell) > 64:
+                cell = cell[np.argsort(own[:, (high - low).argmax()], kind="stable")]
+                cells += [cell[: len(cell) // 2], cell[len(cell) // 2 :]]
+                continue
+            d = np.hstack([best[near], ((q[near][:, None] - own) ** 2).sum(2)])
+            w = np.hstack([who[near], np.broadcast_to(cell, (len(near), len(cell)))])
+            first = np.lexsort((w, d), axis=1)[:, :k]
+            best[near], who[near] = np.take_along_axis(d, first, 1), np.take_along_axis(w, first, 1)
+            bound[near] = np.minimum(bound[near], best[near, -1] * (1 + 1e-9))
+        at, place = np.nonzero(who < len(x))
+        mine, theirs = test.iloc[at], train.iloc[who[at, place]]
+        return pd.DataFrame({
+            "series": mine["series"].to_numpy(), "period": mine["period"].to_numpy(), "next_direction": mine["next_direction"].to_numpy(),
+            "_p": theirs["period"].to_numpy(), "_y": theirs["next_direction"].to_numpy(), "_squared": best[at, place],
+        })
+
+    found = parts.groupBy("series", "_block", "_group").applyInPandas(
+        search, "series string, period date, next_direction int, _p date, _y int, _squared double")
+    w = Window.partitionBy("series", "period").orderBy("_squared", "_p")
+    return found.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+
+
 def approx_knn_direction(spark: SparkSession, root: str, k: int = 5, lines: int = 6, reach: int = 4) -> DataFrame:
-    """Next-month direction from the k nearest past months of the same series,
-    sought among those close by on random lines through the z-scored inputs.
+    """Next-month direction from the k nearest past months of the same series by
+    the z-scored inputs, for histories of any length.
 
-    A test row is compared with at most 2 * reach * lines training rows, whatever
-    the length of its series, and always finds k if the series has as many and
-    2 * reach is k or more. Ties in distance go to the earlier month.
+    A first guess from months close by on random lines bounds the search for the
+    nearest. Ties in distance go to the earlier month.
     """
     split = S.standardize(MD.monthly_split(spark, root), MONTHLY_OHLC)
-    pairs = nearby_candidates(MO.usable(split, MONTHLY_OHLC, "next_direction"), MONTHLY_OHLC, lines, reach)
-    dist = F.sqrt(sum((F.col(c) - F.col(f"_t_{c}")) ** 2 for c in MONTHLY_OHLC))
-    w = Window.partitionBy("series", "period").orderBy(dist, "_p")
-    nearest = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-    votes = nearest.groupBy("series", "period").agg(
+    data = MO.usable(split, MONTHLY_OHLC, "next_direction").persist()
+    votes = MD.materialise(nearest_months(data, MONTHLY_OHLC, k, lines, reach).groupBy("series", "period").agg(
         F.max("next_direction").cast("int").alias("label"), F.avg(F.col("_y").cast("double")).alias("probability_up"),
         F.count(F.lit(1)).cast("int").alias("neighbours"),
-    )
+    ))
+    data.unpersist()
     return votes.select(
         "series", "period", "label",
         F.when(F.col("probability_up") > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),

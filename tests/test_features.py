@@ -6,6 +6,7 @@ worked out by hand.
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from barcast.operators import bars as B
 from barcast.operators import features as FT
 from barcast.operators import macro as M
 from barcast.operators import reports as R
-from barcast.plans.studies import nearby_candidates
+from barcast.plans.studies import nearby_candidates, nearest_months
 
 BAR_SCHEMA = "series string, period date, open double, high double, low double, close double, avg_volume double"
 
@@ -239,3 +240,16 @@ def test_nearby_months_are_enough_and_few(spark):
     assert found.pop(("T", month(3))) == 3
     assert len(found) == 20 and all(6 <= n <= 12 for n in found.values())
     assert pairs.where("_p >= period").isEmpty()
+
+
+@pytest.mark.parametrize("months", [3, 100, 1000, 10_000])
+def test_nearest_months_equal_exact_search(spark, months):
+    x = np.random.default_rng(months).standard_normal((months + 40, 10)).round(3)
+    days = [dt.date(1900, 1, 1) + dt.timedelta(i) for i in range(len(x))]
+    inputs = [f"x{c}" for c in range(10)]
+    rows = [("S", d, "train" if i < months else "test", i % 2, *v.tolist()) for i, (d, v) in enumerate(zip(days, x))]
+    data = spark.createDataFrame(rows, "series string, period date, role string, next_direction int, " + ", ".join(f"{c} double" for c in inputs))
+    found = nearest_months(data, inputs, k=5, lines=6, reach=4, block=4000, group=30).collect()
+    true = {(days[q], days[i]) for q in range(months, len(x)) for i in np.argsort(((x[:months] - x[q]) ** 2).sum(1), kind="stable")[:5]}
+    assert len(found) == len(true) and {(r["period"], r["_p"]) for r in found} == true
+    assert all(r["_y"] == days.index(r["_p"]) % 2 for r in found)
