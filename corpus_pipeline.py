@@ -29,12 +29,16 @@ def _like(docs: DataFrame, done: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set `lang` to the language found in the text.
 
-    Documents without a text, letters or a doc_id go. A column named lang_pred
+    Documents without a text, letters or a doc_id go. If no document with letters
+    has a language to learn from, `lang` stays as it is. A column named lang_pred
     or score keeps its values.
     """
     docs = docs.where("doc_id is not null")
+    profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     own = [f"`{c}` as `given {c}`" if c in ("lang_pred", "score") else f"`{c}`" for c in docs.columns]
-    found = predict_language(docs.selectExpr(*own), language_profiles(docs)).where(F.col("lang_pred") != UNKNOWN)
+    found = predict_language(docs.selectExpr(*own), profiles).where(F.col("lang_pred") != UNKNOWN)
     found = found.withColumn("lang", F.col("lang_pred")).drop("lang_pred", "score")
     return _like(docs, found.withColumnsRenamed({"given lang_pred": "lang_pred", "given score": "score"}))
 

@@ -28,6 +28,13 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, data_dir):
     assert all(len(r.token_ids) == 4 * r.n_tokens > 0 for r in done)
 
 
+def test_documents_without_any_language_label_stay(spark, data_dir):
+    texts = ["the river runs north", "der Fluss fließt nach Norden", "川は北へ流れる", " 12 ", "", None]
+    docs = spark.createDataFrame([(i, t, None, None, None, 0.5, "own") for i, t in enumerate(texts)], SCHEMA)
+    done = run_all(spark, docs, f"{data_dir}/sf0.01").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text, r.lang) for r in done] == [(i, texts[i], None) for i in range(3)]
+
+
 def test_an_empty_table_passes_through(spark, data_dir):
     docs = spark.createDataFrame([], SCHEMA)
     assert run_all(spark, docs, f"{data_dir}/sf0.01").where(F.lit(True)).count() == 0
