@@ -46,26 +46,29 @@ def line_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Drop every line covered by a window of three lines that occurs earlier.
 
-    Earlier means in a document of smaller `key` (a unique whole number), or
-    higher up in the same one; rows of equal key are taken for one document.
+    Earlier means in a document of smaller `key` (a whole number), or higher up
+    in the same one. Equal rows are one document; rows of one key with different
+    texts are documents of their own, in an order that depends on their texts only.
     Returns all columns of docs with the remaining text, plus lines_removed,
     which replaces a column of that name. A null or empty text, one of fewer
     than three lines with text, and a row without a key stay as they are.
     """
     ship(docs.sparkSession)
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    version = F.xxhash64(F.col(text).cast("string"))
+    texts = docs.select(F.col(key).cast("long").alias("id"), version.alias("version"), F.col(text).cast("string").alias("text"))
     texts = texts.where("id is not null")
 
     def windows(batches):
         for rows, data, offsets in text_slices(batches):
             window, row, first, last = line_windows(data, offsets)
-            columns = [window.astype(np.int64), rows.column(0).to_numpy()[row], first, last]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "id", "first", "last"])
+            columns = [window.astype(np.int64), *(rows.column(c).to_numpy()[row] for c in (0, 1)), first, last]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", "id", "version", "first", "last"])
 
-    found = texts.mapInArrow(windows, "window long, id long, first long, last long")
-    often = found.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("id", "first")).alias("original")).where("n > 1")
-    later = found.join(often, "window").where("id != original.id or first != original.first")
-    ranges = later.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    found = texts.mapInArrow(windows, "window long, id long, version long, first long, last long")
+    places = F.struct("id", "version", "first")
+    often = found.groupBy("window").agg(F.count("*").alias("n"), F.min(places).alias("original")).where("n > 1")
+    later = found.join(often, "window").where(places != F.col("original"))
+    ranges = later.groupBy("id", "version").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
     @F.pandas_udf("struct<text:string,removed:long>")
     def remove(text, ranges):
@@ -86,9 +89,9 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             removed.append(int(gone.sum()))
         return pd.DataFrame({"text": kept, "removed": removed})
 
-    named = ranges.select(F.col("id").alias("__id"), F.col("ranges").alias("__ranges"))
+    named = ranges.select(*[F.col(c).alias(f"__{c}") for c in ranges.columns])
     docs = docs.drop("lines_removed")
-    joined = docs.join(named, F.col(key).cast("long") == F.col("__id"), "left")
+    joined = docs.join(named, (F.col(key).cast("long") == F.col("__id")) & (version == F.col("__version")), "left")
     done = joined.withColumn("__done", F.when(F.col("__ranges").isNotNull(), remove(F.col(text), F.col("__ranges"))))
     return done.select(
         *[F.coalesce("__done.text", F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns],

@@ -187,8 +187,6 @@ def _merge_bucket(length: int):
         order = np.empty(len(taken), np.int64)  # of the sorted suffixes in the runs as they lie
         order[np.argsort(taken[:, 0], kind="stable")] = np.arange(len(taken))
         assert len(taken) == sizes.sum()
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
 
         def column(name, kind):
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
@@ -196,9 +194,9 @@ def _merge_bucket(length: int):
         left_sizes = column("left_sizes", np.uint16).astype(np.int64)
         left_at = np.cumsum(left_sizes) - left_sizes
         keys = column("keys", np.int64).reshape(-1, 3)
-        near, far = _repeated(taken[:, 1], left_sizes[place], left_at[place], column("lefts", np.uint8), keys[place, 2], length)
+        near, far = _repeated(taken[:, 1], left_sizes[order], left_at[order], column("lefts", np.uint8), keys[order, 2], length)
         hit = far >= 0
-        ids, anchors = keys[place[hit], 0], keys[place[hit], 1]
+        ids, anchors = keys[order[hit], 0], keys[order[hit], 1]
         return pa.table({"id": ids, "lo": anchors - far[hit], "hi": anchors - near[hit] + length})
 
     return merge

@@ -118,7 +118,17 @@ def test_merged_runs_are_sorted_and_know_their_shared_prefixes():
     assert prefixes[1:] == [len(os.path.commonprefix([a, b])) for a, b in zip(taken, taken[1:], strict=False)]
 
 
-def test_repeated_spans_equal_a_count_of_all_strings(spark):
+@pytest.fixture
+def many_partitions(spark):
+    """Small tables stay spread over all shuffle partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("bucket", [30_000, 300])
+def test_repeated_spans_equal_a_count_of_all_strings(spark, monkeypatch, many_partitions, bucket):
+    monkeypatch.setattr("barcast.llm.repeated_spans.BUCKET", bucket)
     draw = random.Random(5)
     part = lambda n: "".join(draw.choices("abcdé ", k=n))
     passage = part(400)
@@ -175,6 +185,17 @@ def test_only_later_passages_of_three_lines_go(spark):
     assert done == {0: (texts[0], 0), 1: ("x\ny", 5), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("q", 4)}
 
 
+def test_rows_of_one_key_with_different_texts_are_own_documents(spark):
+    texts = [(1, "a\nb\nc\nd"), (1, "a\nb\nc\nd"), (1, "x\na\nb\nc"), (1, None), (2, "a\nb\nc"), (None, "a\nb\nc")]
+    done = drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = sorted((r.doc_id or 0, r.text or "", r.lines_removed) for r in done)
+    # One of the two different texts of document 1 keeps the passage, in every row.
+    first = [(1, "", 0), (1, "a\nb\nc\nd", 0), (1, "a\nb\nc\nd", 0), (1, "x", 3)]
+    second = [(1, "", 0), (1, "d", 3), (1, "d", 3), (1, "x\na\nb\nc", 0)]
+    assert left[0] == (0, "a\nb\nc", 0) and left[-1] == (2, "", 3) and left[1:-1] in (first, second)
+    assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang is not null")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -35,6 +35,13 @@ def test_documents_without_any_language_label_stay(spark, data_dir):
     assert [(r.doc_id, r.text, r.lang) for r in done] == [(i, texts[i], None) for i in range(3)]
 
 
+def test_repeated_keys_with_different_texts_pass_every_stage(spark, data_dir):
+    lines = "\n".join(" ".join(f"{w}{i}" for w in ("north", "river", "stone")) for i in range(4))
+    texts = [lines, "another text of the same key\n" + lines, None]
+    docs = spark.createDataFrame([(7, t, "en", None, None, 0.5, "own") for t in texts], SCHEMA)
+    assert [r.doc_id for r in run_all(spark, docs, f"{data_dir}/sf0.01").collect()] == [7]
+
+
 def test_an_empty_table_passes_through(spark, data_dir):
     docs = spark.createDataFrame([], SCHEMA)
     assert run_all(spark, docs, f"{data_dir}/sf0.01").where(F.lit(True)).count() == 0
