@@ -45,13 +45,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines of passages seen earlier go, and with them documents that consist of nothing else."""
-    cleaned = drop_repeated_lines(docs)
-    cleaned = cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != ""))
+    cleaned = drop_repeated_lines(docs.withColumnRenamed("lines_removed", "given lines_removed"))
+    cleaned = cleaned.where((F.col("lines_removed") == 0) | (F.trim("text") != "")).drop("lines_removed")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text"))
-    if "lines_removed" in docs.columns:
-        cleaned = cleaned.drop("lines_removed").join(docs.select("doc_id", "lines_removed").dropDuplicates(["doc_id"]), "doc_id")
-    return _like(docs, cleaned)
+    return _like(docs, cleaned.withColumnRenamed("given lines_removed", "lines_removed"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
