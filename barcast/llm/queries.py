@@ -116,6 +116,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def proof_digests(proofs: DataFrame) -> DataFrame:
+    """Results of `merkle_proofs` with each proof as one digest."""
+    siblings = F.array_join(F.transform("proof", lambda p: F.concat(p.before, p.after)), "")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", hex_digest(siblings).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines of passages seen earlier in the corpus."""
     docs = table(spark, root, "documents").select("doc_id", "text")

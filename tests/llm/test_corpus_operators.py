@@ -19,6 +19,7 @@ from barcast.llm.components import components
 from barcast.llm.hash_forest import nearest
 from barcast.llm.language_id import language_profiles, predict_language
 from barcast.llm.listed_urls import judge_captures, validity_intervals
+from barcast.llm.merkle import merkle_proofs, row_digest
 from barcast.llm.near_duplicates import near_duplicates
 from barcast.llm.repeated_lines import drop_repeated_lines
 from barcast.llm.repeated_spans import Run, merge_runs, repeated_spans
@@ -243,3 +244,41 @@ def test_captures_meet_the_list_of_their_day(spark):
     pages = spark.createDataFrame(pages, "page_id long, url string, day string").selectExpr("page_id", "url", "to_timestamp(day) fetched_at")
     assert {r.page_id: r.category for r in judge_captures(pages, entries).collect()} == {1: None, 2: "spam", 3: "adult", 4: None, 5: None, 6: None}
     assert validity_intervals(entries).count() == 2
+
+
+def hashed_tree(nodes, proofs):
+    """Root and members of a tree over (digest, members), adding every member's siblings to its proof."""
+    while len(nodes) > 1:
+        runs = [nodes[i : i + 3] for i in range(0, len(nodes), 3)]
+        for run in runs:
+            for k, (_, members) in enumerate(run):
+                for m in members:
+                    proofs[m] += "".join(digest for j, (digest, _) in enumerate(run) if j != k)
+        nodes = [(sha("".join(d for d, _ in run)), sum((m for _, m in run), [])) for run in runs]
+    return nodes[0]
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("count, sources", [(0, "a"), (1, "a"), (5, "a"), (90, [None, "a", "é", "Z", "zz", "aaa"])])
+def test_merkle_proofs_equal_a_tree_built_by_hand(spark, count, sources):
+    draw = random.Random(count)
+    rows = [(i // 2 if i < 9 else i, draw.choice(sources), draw.choice(["x\ny", "", None, "é\n"]), i) for i in range(count)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, row long")
+    digest = lambda text: row_digest("doc_id", "source", text)
+    done = merkle_proofs(docs.repartition(4), digest("text"), digest(F.replace("text", F.lit("\n"), F.lit("")))).collect()
+
+    part = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
+    leaves = {r[3]: sha("".join(map(part, r[:3]))) for r in rows}
+    proofs, groups = dict.fromkeys(leaves, ""), {}
+    for r in sorted(rows, key=lambda r: (r[1] is not None, r[1] or "", r[0], leaves[r[3]])):
+        groups.setdefault(r[1], []).append((leaves[r[3]], [r[3]]))
+    tops = [hashed_tree(g, proofs) for g in groups.values()]
+    subroot = {m: digest for digest, members in tops for m in members}
+    root = hashed_tree(tops, proofs)[0] if tops else None
+    expected = [(r[0], leaves[r[3]], subroot[r[3]], root, proofs[r[3]], "\n" not in (r[2] or "")) for r in rows]
+    found = [(r.doc_id, r.leaf, r.subroot, r.root, "".join(p.before + p.after for p in r.proof), r.verified) for r in done]
+    assert sorted(found) == sorted(expected)
+    assert all(r.verified == (r.folded_root == root) for r in done)
