@@ -124,6 +124,24 @@ def proof_digests(proofs: DataFrame) -> DataFrame:
     )
 
 
+def run_digests(found: DataFrame) -> DataFrame:
+    """Results of `periodic_runs`: how many runs, the one with most periods, and digests of all runs and the text left."""
+    ranked = F.transform("runs", lambda r: F.struct((r.length / r.period).alias("periods"), (-r.start).alias("start"), (-r.period).alias("period"), r.length.alias("length")))
+    best = F.array_max(ranked)
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    read = found.select("doc_id", "runs", "collapsed", best.alias("best"), F.array_join(lines, "").alias("lines"))
+    return read.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        hex_digest(F.col("lines")).alias("runs_sha256"),
+        hex_digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines of passages seen earlier in the corpus."""
     docs = table(spark, root, "documents").select("doc_id", "text")

@@ -17,6 +17,8 @@ SLICE_ROWS = 1 << 15
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
+WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
@@ -71,6 +73,25 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, np.flatnonzero(last) + 1, np.searchsorted(offsets, starts, "right") - 1
 
 
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word: a run of bytes other than ASCII white space."""
+    return runs(~WHITE[data], offsets)
+
+
+def joined_words(
+    data: np.ndarray, offsets: np.ndarray, spans: tuple[np.ndarray, np.ndarray, np.ndarray], kept: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The kept ones of `words` with one space between them: all bytes, and where each row's begin."""
+    starts, ends, row = (s[kept] for s in spans)
+    data, take = data.copy(), np.zeros(len(data) + 1, np.int8)
+    take[starts] += 1
+    take[ends] -= 1
+    take = np.cumsum(take[:-1], dtype=np.int8) > 0
+    gaps = ends[:-1][row[1:] == row[:-1]]  # white space of the same row
+    data[gaps], take[gaps] = 0x20, True
+    return data[take], np.concatenate([[0], np.cumsum(take)])[offsets]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Bits of 64-bit integers spread evenly (a finaliser of multiply and shift steps)."""
     x = x ^ (x >> np.uint64(32))

@@ -21,6 +21,7 @@ from barcast.llm.language_id import language_profiles, predict_language
 from barcast.llm.listed_urls import judge_captures, validity_intervals
 from barcast.llm.merkle import merkle_proofs, row_digest
 from barcast.llm.near_duplicates import near_duplicates
+from barcast.llm.periodic_runs import periodic_runs
 from barcast.llm.repeated_lines import drop_repeated_lines
 from barcast.llm.repeated_spans import Run, merge_runs, repeated_spans
 from barcast.llm.text_arrays import text_bytes
@@ -282,3 +283,36 @@ def test_merkle_proofs_equal_a_tree_built_by_hand(spark, count, sources):
     found = [(r.doc_id, r.leaf, r.subroot, r.root, "".join(p.before + p.after for p in r.proof), r.verified) for r in done]
     assert sorted(found) == sorted(expected)
     assert all(r.verified == (r.folded_root == root) for r in done)
+
+
+def runs_by_hand(w):
+    """Every run of a word list, trying all periods and starts."""
+    found = []
+    for period in range(1, len(w) // 4 + 1):
+        for start in range(len(w) - period):
+            end = start + period
+            while end < len(w) and w[end] == w[end - period]:
+                end += 1
+            part = w[start:end]
+            smaller = any(part[q:] == part[:-q] for q in range(1, period))
+            if len(part) >= max(6, 4 * period) and not smaller and (not start or w[start - 1] != w[start - 1 + period]):
+                found.append((start, len(part), period))
+    return sorted(found, key=lambda r: (r[0], r[2]))
+
+
+def test_periodic_runs_equal_a_search_of_all_periods(spark):
+    draw = random.Random(8)
+    texts = made_texts(9, 150, ["a", "b"], 60) + made_texts(10, 50, ["no", "run", "in", "this", "é"], 40)
+    for _ in range(100):
+        part = draw.choices(["x", "y", "é", "zz"], k=draw.randint(1, 6))
+        texts.append(" \n".join([*"head of it".split(), *(part * draw.randint(1, 9))[draw.randint(0, 5) :], *draw.choices("xyz", k=3)]))
+    texts += [None, "", " \t", "a" * 50, "a\x0b" * 3000, texts[-1], "a\xa0a " * 5 + "b " * 5]
+    done = periodic_runs(documents(spark, texts).withColumn("runs", F.lit("own"))).collect()
+    assert len(done) == len(texts)
+    for r in done:
+        w = re.findall(r"[^\x20\x09-\x0D]+", texts[r.doc_id] or "")
+        expected = runs_by_hand(w) if len(w) < 3000 else [(0, 3000, 1)]
+        gone = {k for start, length, period in expected for k in range(start + period, start + length)}
+        assert [(s.start, s.length, s.period) for s in r.runs] == expected, texts[r.doc_id]
+        assert (r.n_words, r.collapsed) == (len(w), " ".join(x for k, x in enumerate(w) if k not in gone))
+    assert periodic_runs(documents(spark, [])).count() == 0
