@@ -20,6 +20,7 @@ from barcast.llm.hash_forest import nearest
 from barcast.llm.language_id import language_profiles, predict_language
 from barcast.llm.near_duplicates import near_duplicates
 from barcast.llm.repeated_lines import drop_repeated_lines
+from barcast.llm.repeated_phrases import drop_repeated_phrases
 from barcast.llm.repeated_spans import repeated_spans
 from barcast.llm.token_counts import token_counts
 
@@ -142,6 +143,13 @@ def run_digests(found: DataFrame) -> DataFrame:
     )
 
 
+def remove_repeated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of twenty words or more that occurred earlier."""
+    cleaned = drop_repeated_phrases(table(spark, root, "documents"), length=20)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s.hi - s.lo)
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), hex_digest(F.col("kept")).alias("kept_sha256"))
+
+
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines of passages seen earlier in the corpus."""
     docs = table(spark, root, "documents").select("doc_id", "text")

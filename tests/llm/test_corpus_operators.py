@@ -23,6 +23,7 @@ from barcast.llm.merkle import merkle_proofs, row_digest
 from barcast.llm.near_duplicates import near_duplicates
 from barcast.llm.periodic_runs import periodic_runs
 from barcast.llm.repeated_lines import drop_repeated_lines
+from barcast.llm.repeated_phrases import drop_repeated_phrases
 from barcast.llm.repeated_spans import Run, merge_runs, repeated_spans
 from barcast.llm.text_arrays import text_bytes
 from barcast.llm.token_counts import token_counts
@@ -316,3 +317,32 @@ def test_periodic_runs_equal_a_search_of_all_periods(spark):
         assert [(s.start, s.length, s.period) for s in r.runs] == expected, texts[r.doc_id]
         assert (r.n_words, r.collapsed) == (len(w), " ".join(x for k, x in enumerate(w) if k not in gone))
     assert periodic_runs(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("block", [4 << 20, 2000])
+def test_repeated_phrases_equal_a_search_for_every_window(spark, monkeypatch, many_partitions, block):
+    monkeypatch.setattr("barcast.llm.repeated_phrases.BLOCK_BYTES", block)
+    monkeypatch.setattr("barcast.llm.repeated_phrases.PATTERNS", 200)
+    draw = random.Random(12)
+    part = lambda n: draw.choices(["one", "two", "é", "Four", "five,", "6"], k=n)
+    passage = part(70)
+    texts = [" ".join(passage), None, "", "a " * 90, "b \n" * 19, "c\x0bd " * 30, "a " * 25, "b " * 19 + "\xa0"]
+    for _ in range(60):
+        at = draw.randint(0, 55)
+        texts.append(" ".join([*part(draw.randint(0, 40)), *passage[at : at + draw.randint(10, 50)], *part(draw.randint(0, 40))]))
+    texts += [texts[20], texts[20], texts[30] + " " + texts[30]]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        gone = set()
+        for k in range(len(w) - 19):
+            if seen.setdefault(tuple(w[k : k + 20]), (i, k)) != (i, k):
+                gone |= set(range(k, k + 20))
+        expected[i] = (len(w), gone, " ".join(x for k, x in enumerate(w) if k not in gone))
+    docs = documents(spark, texts).withColumn("kept", F.lit("own"))
+    done = drop_repeated_phrases(docs).collect()
+    assert {r.doc_id: (r.n_words, {k for s in r.removed for k in range(s.lo, s.hi)}, r.kept) for r in done} == expected
+    rows = [(1, None), (1, None), (5, texts[0]), (5, texts[0]), (5, "and " + texts[0]), (None, texts[0])]
+    done = drop_repeated_phrases(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept) for r in done) == [(1, ""), (1, ""), (5, ""), (5, ""), (5, "and " + texts[0])]
+    assert drop_repeated_phrases(docs.limit(0)).count() == 0
