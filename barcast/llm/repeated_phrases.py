@@ -12,8 +12,8 @@ automata, so that each document is streamed once whatever the corpus holds.
 3. Each block compiles its confirmed windows into automata and streams its
    documents through them. Every occurrence but the first goes.
 
-An automaton reads a text as interleaved strings whose letters are groups of
-five words, so a window is four letters long instead of twenty.
+An automaton reads a text as interleaved strings of half windows, each spelled
+in a few letters, so that a pattern stays short however many words it has.
 """
 
 from __future__ import annotations
@@ -40,10 +40,10 @@ from barcast.llm.text_arrays import (
     words,
 )
 
-LETTER = 5  # words an automaton reads as one letter
+LETTERS = 3  # of 64, that spell a half window
 PHRASE = 8
 BLOCK_BYTES = 4 << 20
-PATTERNS = 200_000  # of one automaton; their letters fit the characters of a string
+PATTERNS = 100_000  # of one automaton; LETTERS spell all their halves
 PLACE = np.uint64((1 << 28) - 1)
 SALT = np.uint64(0x5851F42D4C957F2D)
 
@@ -114,33 +114,36 @@ def _listed_windows(length: int):
     return compute
 
 
-def located(letters: np.ndarray, patterns: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def located(halves: np.ndarray, patterns: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """All places of the windows that start at `patterns`, and which of these each one equals.
 
-    letters: hash of the five words from each place on; zero where there are none.
+    halves: hash of the first half window from each place on, zero where there
+    is none; the second half starts `stride` words after the first.
     """
     at, which = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for lo in range(0, len(patterns), PATTERNS):
-        shard = patterns[lo : lo + PATTERNS]
-        spelled = letters[shard[:, None] + np.arange(0, length, LETTER)]
-        alphabet = np.unique(spelled)
-        code = np.minimum(np.searchsorted(alphabet, letters), len(alphabet) - 1)
-        code = np.where(alphabet[code] == letters, code + 1, 0)
-        code += (code >= 0xD800) * 0x800  # no surrogates
-        text = lambda codes: codes.astype("<u4").tobytes().decode("utf-32-le")
+        spelled = halves[patterns[lo : lo + PATTERNS, None] + [0, stride]]
+        known = np.unique(spelled)
+        code = np.searchsorted(known, halves)
+        code = np.where(known[np.minimum(code, len(known) - 1)] == halves, code + 1, 0)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        size = length // LETTER
-        keys = text(code[shard[:, None] + np.arange(0, length, LETTER)].reshape(-1))
-        for k in range(len(shard)):
-            automaton.add_word(keys[k * size : (k + 1) * size], lo + k)
+        keys = _spelled(np.searchsorted(known, spelled) + 1)
+        for k in range(len(spelled)):
+            automaton.add_word(keys[k * 2 * LETTERS : (k + 1) * 2 * LETTERS], lo + k)
         automaton.make_automaton()
-        for phase in range(LETTER):
-            hits = np.array(list(automaton.iter(text(code[phase::LETTER]))), np.int64).reshape(-1, 2)
-            at.append((hits[:, 0] - size + 1) * LETTER + phase)
+        for phase in range(stride):
+            hits = np.array(list(automaton.iter(_spelled(code[phase::stride]))), np.int64).reshape(-1, 2)
+            hits = hits[hits[:, 0] % LETTERS == LETTERS - 1]
+            at.append((hits[:, 0] // LETTERS - 1) * stride + phase)
             which.append(hits[:, 1])
     return np.concatenate(at), np.concatenate(which)
 
 
+def _spelled(codes: np.ndarray) -> str:
+    """Each number as LETTERS letters. A small alphabet keeps the automaton's steps short."""
+    return (codes.reshape(-1, 1) >> np.arange(0, 6 * LETTERS, 6) & 63).astype(np.uint8).tobytes().decode("latin-1")
+
+
 def _cleaned(length: int):
     """The documents of a block without the words of windows that occur first elsewhere."""
 
@@ -152,11 +155,12 @@ def _cleaned(length: int):
         gone = np.zeros(len(row), bool)
         if len(entries):
             word = _word_hashes(data, spans)
-            letters = np.zeros(len(word) + length, np.uint64)
-            whole = np.flatnonzero(row[: len(row) - LETTER + 1] == row[LETTER - 1 :])
-            letters[whole] = gram_hashes(word, LETTER)[whole] | np.uint64(1)
+            stride, halves = length // 2, np.zeros(len(word), np.uint64)
+            half = length - stride
+            whole = np.flatnonzero(row[: len(row) - half + 1] == row[half - 1 :])
+            halves[whole] = gram_hashes(word, half)[whole] | np.uint64(1)
             patterns = begins[np.searchsorted(ids, entries["id"].to_numpy())] + entries["start"].to_numpy()
-            at, which = located(letters, patterns, length)
+            at, which = located(halves, patterns, stride)
             inside = row[at] == row[np.minimum(at + length - 1, len(row) - 1)]
             at, which = at[inside], which[inside]
             start = at - begins[np.searchsorted(ids, ids[row[at]])]
@@ -185,7 +189,7 @@ def drop_repeated_phrases(docs: DataFrame, length: int = 20, key: str = "doc_id"
     Words are separated by ASCII white space and compared as they are. Earlier
     means in a document of smaller `key` (a whole number), or further up in the
     same one; windows lie inside one document and are judged on the texts as
-    given. length: a multiple of five, ten at least.
+    given. length: eight at least.
 
     Returns (key, n_words, removed, kept): removed lists the ranges [lo, hi) of
     word numbers taken out, kept the other words joined by single spaces. A
@@ -193,8 +197,8 @@ def drop_repeated_phrases(docs: DataFrame, length: int = 20, key: str = "doc_id"
     are left out. Rows that share a key stand one after the other, in the order
     of their texts, so of repeated rows the first keeps its words.
     """
-    if length % LETTER or length < 2 * LETTER or length < PHRASE:
-        raise ValueError("length must be a multiple of five, and ten at least")
+    if length < PHRASE:
+        raise ValueError("length must be eight or more")
     ship(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     docs = docs.where("id is not null")
