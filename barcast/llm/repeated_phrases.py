@@ -107,9 +107,11 @@ def _listed_windows(length: int):
                 found.append((gram_hashes(word, length)[use], gram_hashes(mixed(word + SALT), length)[use], ids[row[use]], start))
         window, check, ids, starts = (np.concatenate(c) for c in zip(*found, strict=True)) if found else [np.zeros(0, np.int64)] * 4
         _, one, n = np.unique(window, return_index=True, return_counts=True)
-        columns = {"window": window.astype(np.int64), "check": (check >> np.uint64(33)).astype(np.int32) if found else check.astype(np.int32)}
-        columns |= {"id": ids, "start": starts.astype(np.int32)}
-        return pa.table({name: c[one] for name, c in columns.items()} | {"n": n.astype(np.int32)})
+        order = np.argsort(one)  # neighbours in the text stay neighbours, which compresses well
+        one, n = one[order], n[order]
+        check = (check.astype(np.uint64) >> np.uint64(33)).astype(np.int32)
+        place = pa.StructArray.from_arrays([pa.array(ids[one]), pa.array(starts[one].astype(np.int32))], ["id", "start"])
+        return pa.table({"window": window.astype(np.int64)[one], "check": check[one], "place": place, "n": n.astype(np.int32)})
 
     return compute
 
@@ -210,16 +212,15 @@ def drop_repeated_phrases(docs: DataFrame, length: int = 20, key: str = "doc_id"
     recurring = recurring.select("phrase", F.explode("blocks").alias("block"))
 
     by_block = docs.groupBy("block")
-    fields = "window long, check int, id long, start int, n int"
+    fields = "window long, check int, place struct<id: long, start: int>, n int"
     listed = by_block.cogroup(recurring.groupBy("block")).applyInArrow(_listed_windows(length), fields)
     same = Window.partitionBy("window", "check")
-    place = F.struct("id", "start")
-    listed = listed.withColumns({"total": F.sum("n").over(same), "first": F.min(place).over(same)})
-    entries = listed.where((F.col("total") > 1) & ((F.col("n") > 1) | (F.col("first") != place)))
+    listed = listed.withColumns({"total": F.sum("n").over(same), "first": F.min("place").over(same)})
+    entries = listed.where((F.col("total") > 1) & ((F.col("n") > 1) | (F.col("first") != F.col("place"))))
     entries = entries.select(
-        F.pmod(F.xxhash64("id"), F.lit(1 + size // BLOCK_BYTES)).alias("block"),
-        "id",
-        "start",
+        F.pmod(F.xxhash64("place.id"), F.lit(1 + size // BLOCK_BYTES)).alias("block"),
+        "place.id",
+        "place.start",
         F.col("first.id").alias("first_id"),
         F.col("first.start").alias("first_start"),
     )
