@@ -3,11 +3,11 @@
 Each row's digest is a leaf. The leaves of a group (a source, say) form a tree
 of runs of three whose root stands for the group; the groups' roots form one
 more tree, whose root stands for the dataset. The levels are built once, from
-the leaves up, and stored as node rows that name their parent and the digests
-beside them. A recursive query then climbs from every leaf at once: each step
-joins the nodes reached with the stored rows, appends the digests beside them
-to the proof and folds them into the digest carried along. What arrives at the
-top equals the recorded root only if the row is unchanged.
+the leaves up, and stored as rows of one run each, under their parent's name. A
+recursive query then climbs from every leaf at once: each step joins the nodes
+reached with their runs, appends the digests beside them to the proof and folds
+them into the digest carried along. What arrives at the top equals the recorded
+root only if the row is unchanged.
 """
 
 from __future__ import annotations
@@ -22,14 +22,23 @@ from barcast.llm.session import cut
 RUN = 3
 TOP = -1  # names the tree over the groups' roots
 
+# `size` is how many nodes there are where a climber stands. At the top of its
+# group's tree it goes on as leaf number `tree` of the tree over all groups.
 CLIMB = """
-WITH RECURSIVE climb(row, key, step, tree, level, at, folded, before, after, landmark) AS (
-    SELECT row, key, 0, tree, 0, at, claimed, cast('' AS BINARY), cast('' AS BINARY), hash FROM {leaves}
+WITH RECURSIVE climb(row, key, step, tree, level, at, size, folded, nth, run) AS (
+    SELECT row, key, 0, if(size = 1, {top}, tree), 0, if(size = 1, tree, at), if(size = 1, {groups}, size), claimed, 0, hash
+    FROM {leaves}
     UNION ALL
-    SELECT c.row, c.key, c.step + 1, n.up_tree, n.up_level, n.up_at,
-        unhex(sha2(concat(lower(hex(n.before)), lower(hex(c.folded)), lower(hex(n.after))), 256)),
-        n.before, n.after, n.group_root
-    FROM climb c JOIN {nodes} n ON c.tree = n.tree AND c.level = n.level AND c.at = n.at
+    SELECT row, key, step + 1,
+        if(ends, {top}, tree), if(ends, 0, level + 1), if(ends, tree, at div {width}), if(ends, {groups}, (size + {width} - 1) div {width}),
+        unhex(sha2(concat(
+            lower(hex(substring(run, 1, 32 * nth))), lower(hex(folded)), lower(hex(substring(run, 32 * nth + 33)))), 256)),
+        if(tree = {top} AND level = 0, -1 - nth, nth), run
+    FROM (
+        SELECT c.row, c.key, c.step, c.tree, c.level, c.at, c.size, c.folded, n.run,
+            cast(c.at % {width} AS INT) AS nth, c.size <= {width} AND c.tree != {top} AS ends
+        FROM climb c JOIN {runs} n ON c.tree = n.tree AND c.level = n.level AND c.at div {width} = n.at
+    )
 )
 SELECT * FROM climb LIMIT ALL
 """
@@ -59,53 +68,25 @@ def _numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
     )
 
 
-def _grown(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """Build all levels above the nodes of several trees: (runs level by level, one top node a tree).
+def _grown(nodes: DataFrame, most: int) -> tuple[list[DataFrame], DataFrame]:
+    """Build all levels above the nodes of several trees: (runs level by level, one root a tree).
 
-    nodes: (tree, level, at) names a node, `hash` is its digest, `place` its
-    number among the `size` nodes of its level in tree `of`.
+    nodes: the leaves' (tree, at, size, hash); most: nodes in the largest tree.
+    A run holds the digests of the nodes whose parent is number `at` of the next level.
     """
-    most = nodes.agg(F.max("size")).first()[0] or 0
-    runs, tops, level = [], [nodes.where("size = 1")], 0
+    runs, roots, level = [], [nodes.where("size = 1")], 0
     while most > 1:
-        most, level = -(-most // RUN), level + 1
-        members = F.array_sort(F.collect_list(F.struct("tree", "level", "at", "hash")))
-        run = nodes.where("size > 1").groupBy("of", F.expr(f"place div {RUN}").alias("place"))
-        run = cut(run.agg(F.min("size").alias("size"), members.alias("members")))
-        run = run.withColumn("up_level", F.lit(level))
+        members = F.array_sort(F.collect_list(F.struct("at", "hash")))
+        run = nodes.where("size > 1").groupBy("tree", F.expr(f"at div {RUN}").alias("parent"))
+        run = run.agg(F.min("size").alias("size"), members.alias("members"))
+        joined = F.aggregate("members", F.lit(b""), lambda digests, m: F.concat(digests, m.hash))
+        run = cut(run.select("tree", F.lit(level).alias("level"), F.col("parent").alias("at"), "size", joined.alias("run")))
         runs.append(run)
-        nodes = run.select(
-            F.col("of").alias("tree"),
-            F.col("up_level").alias("level"),
-            F.col("place").alias("at"),
-            F.unhex(F.sha2(_text(F.col("members.hash")), 256)).alias("hash"),
-            "of",
-            "place",
-            F.expr(f"(size + {RUN - 1}) div {RUN}").alias("size"),
-        )
-        tops.append(nodes.where("size = 1"))
-    return runs, reduce(DataFrame.union, tops)
-
-
-def _text(digests: Column) -> Column:
-    return F.array_join(F.transform(digests, lambda d: F.lower(F.hex(d))), "")
-
-
-def _node_rows(runs: DataFrame) -> DataFrame:
-    """Every member of a run with its parent's name and the digests on either side of it."""
-    beside = lambda start, length: F.unhex(_text(F.slice("members.hash", start, length)))
-    member = runs.select("of", "place", "up_level", "members", F.posexplode("members").alias("nth", "node"))
-    return member.select(
-        "node.tree",
-        "node.level",
-        "node.at",
-        F.col("of").alias("up_tree"),
-        "up_level",
-        F.col("place").alias("up_at"),
-        beside(F.lit(1), F.col("nth")).alias("before"),
-        beside(F.col("nth") + 2, F.lit(RUN)).alias("after"),
-        F.when((F.col("of") == TOP) & (F.col("node.tree") != TOP), F.col("node.hash")).alias("group_root"),
-    )
+        parent = F.unhex(F.sha2(F.lower(F.hex("run")).cast("binary"), 256))
+        nodes = run.select("tree", "at", F.expr(f"(size + {RUN - 1}) div {RUN}").alias("size"), parent.alias("hash"))
+        roots.append(nodes.where("size = 1"))
+        most, level = -(-most // RUN), level + 1
+    return runs, reduce(DataFrame.union, roots)
 
 
 def merkle_proofs(docs: DataFrame, recorded: Column, found: Column, key: str = "doc_id", group: str = "source") -> DataFrame:
@@ -131,32 +112,36 @@ def merkle_proofs(docs: DataFrame, recorded: Column, found: Column, key: str = "
     groups = groups.select(F.col("group").alias("named"), F.col("at").alias("tree"), F.col("size").alias("groups"))
     leaves = cut(leaves.join(groups, F.col("group").eqNullSafe(F.col("named"))).drop("group", "named"))
 
-    bottom = leaves.select("tree", F.lit(0).alias("level"), "at", "hash", F.col("tree").alias("of"), F.col("at").alias("place"), "size")
-    lower, group_roots = _grown(bottom)
-    count = leaves.agg(F.max("groups")).first()[0]
-    upper, root = _grown(group_roots.withColumns({"of": F.lit(TOP), "place": F.col("tree"), "size": F.lit(count)}))
+    most, count = leaves.agg(F.max("size"), F.max("groups")).first()
+    nodes = leaves.select("tree", "at", "size", "hash")
+    lower, roots = _grown(nodes, most or 0)
+    top = roots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("at"), F.lit(count or 0).cast("long").alias("size"), "hash")
+    upper, root = _grown(top, count or 0)
     root = root.first()
-    top = F.lit(bytes(root.hash) if root else None).cast("binary")
-    # A dataset of one row has no runs, an empty one no root either.
-    runs = [*lower, *upper] or [bottom.limit(0).select("of", "place", "size", F.array(F.struct("tree", "level", "at", "hash")).alias("members"), F.lit(1).alias("up_level"))]
-    nodes = cut(_node_rows(reduce(DataFrame.union, runs)))
-
-    steps = docs.sparkSession.sql(CLIMB, leaves=leaves, nodes=nodes)
-    proof = F.array_sort(F.collect_list(F.when(F.col("step") > 0, F.struct("step", "before", "after"))))
-    landmark = lambda at: F.max(F.when(at, F.col("landmark")))
+    root = F.lit(bytes(root.hash) if root else None).cast("binary")
+
+    # A dataset of one row has no runs.
+    runs = reduce(DataFrame.union, [*lower, *upper] or [nodes.limit(0).selectExpr("tree", "0 AS level", "at", "size", "hash AS run")])
+    runs = cut(runs.select("tree", "level", "at", "run").repartition("tree", "level", "at"))  # every step reads all levels
+    steps = docs.sparkSession.sql(CLIMB, leaves=leaves, runs=runs, top=TOP, groups=count or 0, width=RUN)
+
+    # nth is below zero at the step over the groups' roots, which shows the group's own.
+    nth = F.when(F.col("nth") < 0, -1 - F.col("nth")).otherwise(F.col("nth"))
+    digest = lambda c: F.lower(F.hex(c))
+    part = lambda start, size: F.substring(F.col("run"), start, size)
+    beside = F.struct("step", part(F.lit(1), 32 * nth).alias("before"), part(32 * nth + 33, F.lit(32 * RUN)).alias("after"))
     done = steps.groupBy("row", "key").agg(
-        landmark(F.col("step") == 0).alias("leaf"),
-        landmark(F.col("step") > 0).alias("subroot"),
+        F.max(F.when(F.col("step") == 0, F.col("run"))).alias("leaf"),
+        F.max(F.when(F.col("nth") < 0, F.substring(F.col("run"), 32 * nth + 1, F.lit(32)))).alias("subroot"),
         F.max(F.struct("step", "folded")).folded.alias("folded"),
-        proof.alias("proof"),
+        F.array_sort(F.collect_list(F.when(F.col("step") > 0, beside))).alias("proof"),
     )
-    digest = lambda c: F.lower(F.hex(c))
     return done.select(
         F.col("key").alias(key),
         digest("leaf").alias("leaf"),
-        digest(F.coalesce("subroot", top)).alias("subroot"),
-        digest(top).alias("root"),
+        digest(F.coalesce("subroot", root)).alias("subroot"),
+        digest(root).alias("root"),
         F.transform("proof", lambda p: F.struct(digest(p.before).alias("before"), digest(p.after).alias("after"))).alias("proof"),
         digest("folded").alias("folded_root"),
-        (F.col("folded") == top).alias("verified"),
+        (F.col("folded") == root).alias("verified"),
     )
