@@ -71,17 +71,13 @@ def accepted_quotes(quotes: DataFrame) -> DataFrame:
 
 
 def _latest_versions(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the latest received_at, then larger close, then larger
-    volume (null lowest). Exact repeats collapse; any remaining tie is broken
-    by the other prices, then a present adjusted close over a missing one, so
-    the result never depends on arrival order."""
-    winner = F.max(
-        F.struct(
-            "received_at", "close", "volume", "open", "high", "low",
-            F.coalesce(nan_to_null("adj_close"), F.lit(float("-inf"))).alias("_adj_rank"),
-            "adj_close",
-        )
-    ).alias("w")
+    """One row per key: the latest received_at, then larger close, volume,
+    adj_close, open, high and low, in this order. Null ranks lowest, then NaN,
+    then numbers. Exact repeats collapse, so the result never depends on
+    arrival order."""
+    later = ("adj_close", "open", "high", "low")
+    rank = [F.when(F.isnan(c), F.lit(float("-inf"))).otherwise(F.col(c)).alias(f"_{c}_rank") for c in later]
+    winner = F.max(F.struct("received_at", "close", "volume", *rank, *later)).alias("w")
     return rows.groupBy(*keys).agg(winner).select(
         *keys,
         *[F.col(f"w.{c}").alias(c) for c in

@@ -29,8 +29,8 @@ FROM (
   SELECT *, row_number() OVER (
     PARTITION BY series, ts, source
     ORDER BY received_at DESC, close DESC, volume DESC NULLS LAST,
-             open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
-             CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END DESC NULLS LAST) AS rn
+             {", ".join(f"CASE WHEN {c} IS NULL THEN 0 WHEN isnan({c}) THEN 1 ELSE 2 END DESC, {c} DESC"
+                        for c in ("adj_close", "open", "high", "low"))}) AS rn
   FROM ({ACCEPTED_QUOTES_SQL})
 ) WHERE rn = 1
 """

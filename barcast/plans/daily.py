@@ -25,7 +25,10 @@ MACRO_DEFAULT = ("CRUDE", "GOLD", "USDLCY")
 
 
 def load_daily(spark: SparkSession, root: str) -> DataFrame:
-    return Q.daily_bars(T.quotes(spark, root))
+    """Daily bars, from the feature store if it holds those of the present quotes."""
+    quotes = T.quotes(spark, root)
+    stored = store.current(spark, "daily_bars", quotes)
+    return Q.daily_bars(quotes) if stored is None else stored
 
 
 def validate_quotes(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
@@ -55,7 +58,7 @@ def upsert_quote_versions(spark: SparkSession, root: str, persist: bool = True)
         return Q.upsert_quote_versions(arriving)
     # one stored history per source folder: feeds from different folders never mix
     tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
-    return merge_new_files(arriving, f"{store.store_root(spark)}/quote_history-{tag}/by_month")
+    return merge_new_files(arriving, f"{store.store_root(spark)}/quote_history-{tag}/by_month-{store.RULES}")
 
 
 def missing_trading_days(spark: SparkSession, root: str) -> DataFrame:

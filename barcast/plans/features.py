@@ -17,7 +17,10 @@ from barcast.plans.daily import load_daily
 from barcast.sources import landed_csv as L
 from barcast.sources import store
 from barcast.sources import tables as T
+from barcast.sources.panel import flatten_quote_panel
 
+# The stored list of rejected files that belongs to each stored history.
+REJECTED = {"daily_history_csv": "rejected_csv_files", "file_history_csv": "rejected_history_files"}
 DEFAULT_AS_OF = dt.date(2026, 3, 19)
 
 
@@ -156,10 +159,39 @@ def build_daily_history(spark: SparkSession, root: str, dedupe_values: bool = Tr
     )
     if not persist:
         return history
-    quotes = T.quotes(spark, root)
-    version = store.fingerprint(files, lines, quotes, params={"dedupe": dedupe_values})
-    path = store.version_path(spark, "daily_history_csv", version)
+    version = store.fingerprint(files, lines, T.quotes(spark, root), params={"dedupe": dedupe_values})
+    return _written_history(spark, "daily_history_csv", version, history, L.rejected_csv_files(files, lines))
+
+
+def build_history_from_files(spark: SparkSession, folder: str, panel: DataFrame, listing: DataFrame | None = None,
+                             dedupe_values: bool = True) -> DataFrame:
+    """One daily history per series from exchange CSV files on storage and the
+    vendor's wide download.
+
+    folder: holds the files, read whole; listing: their landing log (file_id,
+    series, landed_at) where the paths and file times don't tell (see
+    `landed_files`). A series' panel rows replace its file rows from the panel's
+    first day on. Files that can't be used are listed in the stored table
+    `rejected_history_files`; the history is written as CSV by series, and the
+    rows returned are those read back.
+    """
+    files, lines = L.landed_files(spark, folder)
+    logs = [] if listing is None else [listing.select("file_id", "series", "landed_at")]
+    version = store.fingerprint(lines, panel, *logs, params={"dedupe": dedupe_values})
+    if logs:
+        files = files.drop("series", "landed_at").join(logs[0], "file_id")
+    vendor = flatten_quote_panel(panel).withColumn("source", F.lit("panel"))
+    history = H.build_history(
+        H.without_nan(L.landed_csv_daily_rows(files, lines)), files, H.without_nan(vendor), dedupe_values
+    )
+    return _written_history(spark, "file_history_csv", version, history, L.rejected_csv_files(files, lines))
+
+
+def _written_history(spark: SparkSession, name: str, version: str, history: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The history as read back from its CSV files, written first if this
+    version isn't there yet, with the list of rejected files beside it."""
+    path = store.version_path(spark, name, version)
     if not store.is_complete(spark, path):
+        store.write_version(rejected, REJECTED[name], version)
         H.write_history_csv(history, path)
-        store.write_version(L.rejected_csv_files(files, lines), "rejected_csv_files", version)
     return H.read_history_csv(spark, path)

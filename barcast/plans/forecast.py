@@ -333,10 +333,11 @@ def refresh_feature_store(spark: SparkSession, root: str) -> DataFrame:
     """Materialise the history and every feature table, each under a version
     named by the hash of its inputs: a table whose inputs are unchanged is
     found complete and skipped, and new input gives a new, complete version.
-    Returns each table's row count."""
+    Daily bars come first: the other tables, and later jobs, read them from the
+    store. Returns each table's row count."""
     tables = {
-        "build_daily_history": lambda: PF.build_daily_history(spark, root, persist=False),
         "daily_bars": lambda: load_daily(spark, root),
+        "build_daily_history": lambda: PF.build_daily_history(spark, root, persist=False),
         "monthly_bars": lambda: PF.monthly_bars(spark, root),
         "yearly_feature_table": lambda: PF.yearly_feature_table(spark, root),
         "quarterly_feature_table": lambda: PF.quarterly_feature_table(spark, root),

@@ -70,7 +70,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # Part of every version name. Raise it when a job's rules change, so that results
 # stored under the old rules are no longer taken for current.
-RULES = 2
+RULES = 3
 
 
 def _file_stamp(spark: SparkSession, files: list[str]) -> str:
@@ -145,6 +145,18 @@ def write_version(
     return path, True
 
 
+def current(spark: SparkSession, name: str, *inputs: DataFrame, params: object = None) -> DataFrame | None:
+    """The stored table `name` if a complete copy for these very inputs exists.
+
+    Finding out costs a listing of the input files; where nothing is stored
+    under that name, not even that.
+    """
+    if not child_names(spark, f"{store_root(spark)}/{name}"):
+        return None
+    path = version_path(spark, name, fingerprint(*inputs, params=params))
+    return spark.read.parquet(path) if is_complete(spark, path) else None
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     spark = df.sparkSession

@@ -69,6 +69,16 @@ def test_latest_version_wins(spark):
     assert out["C"]["close"] == 11.9
 
 
+def test_ties_of_versions_follow_the_value_order(spark):
+    """Equal arrival, close and volume: adj_close decides, then open; null, then NaN, then numbers."""
+    row = lambda series, open_, adj: (series, ts(2), open_, 12.0, 9.0, 11.0, 5, adj, "exchange_eod", rcv(2))
+    rows = [row("A", 10.5, 1.0), row("A", 10.0, 2.0), row("B", 10.0, NAN), row("B", 10.5, None),
+            row("C", NAN, 1.0), row("C", 10.0, 1.0), row("D", NAN, 1.0), row("D", None, 1.0)]
+    winner = {r["series"]: (r["open"], r["adj_close"]) for r in Q.upsert_quote_versions(quotes(spark, rows)).collect()}
+    assert winner["A"] == (10.0, 2.0) and winner["C"] == (10.0, 1.0)
+    assert winner["B"][0] == 10.0 and winner["B"][1] != winner["B"][1]
+
+
 def test_daily_roll_up_and_source_preference(spark):
     rows = [
         # intraday index bars roll up to one day

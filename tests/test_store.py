@@ -61,3 +61,38 @@ def test_upsert_history_is_per_source_folder(spark, data_dir):
     assert small == again
     assert small == daily.upsert_quote_versions(spark, f"{data_dir}/sf0.001", persist=False).count()
     assert other == daily.upsert_quote_versions(spark, f"{data_dir}/odd", persist=False).count()
+
+
+def test_jobs_read_stored_daily_bars_while_quotes_are_unchanged(spark, data_dir, tmp_path):
+    from barcast.plans import daily, features
+    from barcast.sources import tables
+
+    root, path = str(tmp_path), f"{tmp_path}/quotes.parquet"
+    quotes = tables.quotes(spark, f"{data_dir}/sf0.001")
+    quotes.where("series < 'M'").write.parquet(path)
+    before = features.monthly_feature_table(spark, root)
+    assert all("/quotes.parquet/" in f for f in before.inputFiles())
+    store.write_version(daily.load_daily(spark, root), "daily_bars", store.fingerprint(tables.quotes(spark, root)))
+    after = features.monthly_feature_table(spark, root)
+    assert after.inputFiles() and not any("/quotes.parquet/" in f for f in after.inputFiles())
+    assert sorted(map(str, after.collect())) == sorted(map(str, before.collect()))
+    quotes.where("series >= 'M'").write.mode("append").parquet(path)
+    assert all("/quotes.parquet/" in f for f in features.monthly_feature_table(spark, root).inputFiles())
+
+
+def test_rows_of_a_replaced_file_leave_the_history(spark, data_dir, tmp_path):
+    from barcast.plans import daily
+    from barcast.sources import tables
+
+    root, path = str(tmp_path), f"{tmp_path}/quotes.parquet"
+    quotes = tables.quotes(spark, f"{data_dir}/sf0.001")
+    whole = lambda: sorted(map(str, daily.upsert_quote_versions(spark, root, persist=False).collect()))
+    stored = lambda: sorted(map(str, daily.upsert_quote_versions(spark, root).collect()))
+    quotes.coalesce(1).write.parquet(path)
+    assert stored() == whole()
+    # Later files hold fewer months and series; the next one is merged on top.
+    quotes.where("ts < '2015-01-01' and series > 'C'").coalesce(1).write.mode("overwrite").parquet(path)
+    fewer = stored()
+    assert fewer == whole()
+    quotes.where("ts >= '2025-01-01'").coalesce(1).write.mode("append").parquet(path)
+    assert len(stored()) > len(fewer) and stored() == whole()
