@@ -74,6 +74,15 @@ def walk_forward_folds(df: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def walk_forward_parts(df: DataFrame, k: int = 5) -> DataFrame:
+    """The folds of `walk_forward_folds` as one `part` a row: fold i tests part
+    i and trains on all smaller parts; part 0 is never tested."""
+    n = F.count(F.lit(1)).over(_whole())
+    rows = df.withColumns({"_left": n - F.row_number().over(_ordered()), "_t": F.floor(n / F.lit(k + 1))})
+    part = F.greatest(F.lit(k) - F.floor(F.col("_left") / F.col("_t")), F.lit(0)).cast("int")
+    return rows.where("_t > 0").withColumn("part", part).drop("_left", "_t")
+
+
 def prepared_training_rows(df: DataFrame) -> DataFrame:
     """Usable rows of a prepared yearly feature table: exact repeats once, no
     null feature or label, and one row per (series, period), keeping the row
