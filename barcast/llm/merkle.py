@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from barcast.llm.session import cut
 
 RUN = 3
+TASK_ROWS = 100_000
 TOP = -1  # names the tree over the groups' roots
 
 # `size` is how many nodes there are where a climber stands. At the top of its
@@ -68,11 +69,11 @@ def _numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
     )
 
 
-def _grown(nodes: DataFrame, most: int) -> tuple[list[DataFrame], DataFrame]:
+def _grown(nodes: DataFrame, most: int, count: int) -> tuple[list[DataFrame], DataFrame]:
     """Build all levels above the nodes of several trees: (runs level by level, one root a tree).
 
-    nodes: the leaves' (tree, at, size, hash); most: nodes in the largest tree.
-    A run holds the digests of the nodes whose parent is number `at` of the next level.
+    nodes: the leaves' (tree, at, size, hash); most: leaves of the largest tree;
+    count: leaves in all. Levels shrink fast, and so do their partitions. A run holds the digests of the nodes whose parent is number `at` of the next level.
     """
     runs, roots, level = [], [nodes.where("size = 1")], 0
     while most > 1:
@@ -80,7 +81,9 @@ def _grown(nodes: DataFrame, most: int) -> tuple[list[DataFrame], DataFrame]:
         run = nodes.where("size > 1").groupBy("tree", F.expr(f"at div {RUN}").alias("parent"))
         run = run.agg(F.min("size").alias("size"), members.alias("members"))
         joined = F.aggregate("members", F.lit(b""), lambda digests, m: F.concat(digests, m.hash))
-        run = cut(run.select("tree", F.lit(level).alias("level"), F.col("parent").alias("at"), "size", joined.alias("run")))
+        run = run.select("tree", F.lit(level).alias("level"), F.col("parent").alias("at"), "size", joined.alias("run"))
+        count = -(-count // RUN)
+        run = cut(run.coalesce(1 + count // TASK_ROWS))
         runs.append(run)
         parent = F.unhex(F.sha2(F.lower(F.hex("run")).cast("binary"), 256))
         nodes = run.select("tree", "at", F.expr(f"(size + {RUN - 1}) div {RUN}").alias("size"), parent.alias("hash"))
@@ -112,11 +115,11 @@ def merkle_proofs(docs: DataFrame, recorded: Column, found: Column, key: str = "
     groups = groups.select(F.col("group").alias("named"), F.col("at").alias("tree"), F.col("size").alias("groups"))
     leaves = cut(leaves.join(groups, F.col("group").eqNullSafe(F.col("named"))).drop("group", "named"))
 
-    most, count = leaves.agg(F.max("size"), F.max("groups")).first()
+    most, count, total = leaves.agg(F.max("size"), F.max("groups"), F.count("*")).first()
     nodes = leaves.select("tree", "at", "size", "hash")
-    lower, roots = _grown(nodes, most or 0)
+    lower, roots = _grown(nodes, most or 0, total)
     top = roots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("at"), F.lit(count or 0).cast("long").alias("size"), "hash")
-    upper, root = _grown(top, count or 0)
+    upper, root = _grown(top, count or 0, count or 0)
     root = root.first()
     root = F.lit(bytes(root.hash) if root else None).cast("binary")
 
