@@ -73,8 +73,13 @@ def source_overlap(spark: SparkSession, root: str) -> DataFrame:
     return Q.source_overlap(T.quotes(spark, root))
 
 
-def daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    return load_daily(spark, root)
+def daily_bars(spark: SparkSession, root: str, persist: bool = True) -> DataFrame:
+    """Daily bars of the quotes. With `persist` they are stored, so that all jobs
+    that start from daily bars read them while the quotes are unchanged."""
+    quotes = T.quotes(spark, root)
+    if not persist:
+        return Q.daily_bars(quotes)
+    return store.reuse(spark, "daily_bars", store.fingerprint(quotes), lambda: Q.daily_bars(quotes))
 
 
 def clean_daily_history(spark: SparkSession, root: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_jobs_read_stored_daily_bars_while_quotes_are_unchanged(spark, data_dir,
     quotes.where("series < 'M'").write.parquet(path)
     before = features.monthly_feature_table(spark, root)
     assert all("/quotes.parquet/" in f for f in before.inputFiles())
-    store.write_version(daily.load_daily(spark, root), "daily_bars", store.fingerprint(tables.quotes(spark, root)))
+    daily.daily_bars(spark, root)
     after = features.monthly_feature_table(spark, root)
     assert after.inputFiles() and not any("/quotes.parquet/" in f for f in after.inputFiles())
     assert sorted(map(str, after.collect())) == sorted(map(str, before.collect()))
