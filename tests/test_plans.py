@@ -15,7 +15,7 @@ def plan_text(df, capsys):
 def test_daily_bars_shuffles(spark, sf001, capsys):
     """Two shuffles: the version merge on (series, ts, source), then the day
     roll-up on (series, day) after a map-side partial aggregate."""
-    text = plan_text(daily.daily_bars(spark, sf001), capsys)
+    text = plan_text(daily.daily_bars(spark, sf001, persist=False), capsys)
     exchanges = re.findall(r"^\(\d+\) Exchange$", text, flags=re.M)
     assert len(exchanges) == 2
     assert "partial_min_by" in text and "partial_max_by" in text
