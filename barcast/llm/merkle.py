@@ -3,10 +3,10 @@
 Each row's digest is a leaf. The leaves of a group (a source, say) form a tree
 of runs of three whose root stands for the group; the groups' roots form one
 more tree, whose root stands for the dataset. The levels are built once, from
-the leaves up, and stored as rows of one run each, under their parent's name. A
-recursive query then climbs from every leaf at once: each step joins the nodes
-reached with their runs, appends the digests beside them to the proof and folds
-them into the digest carried along. What arrives at the top equals the recorded
+the leaves up, and stored two by two, each row under the name of the node above
+both. A recursive query then climbs from every leaf at once: each step joins the
+nodes reached with their rows, appends the digests beside them and beside their
+parents to the proof and folds them into the digest carried along. What arrives at the top equals the recorded
 root only if the row is unchanged.
 """
 
@@ -23,25 +23,38 @@ RUN = 3
 TASK_ROWS = 100_000
 TOP = -1  # names the tree over the groups' roots
 
-# `size` is how many nodes there are where a climber stands. At the top of its
-# group's tree it goes on as leaf number `tree` of the tree over all groups.
+# `size` is how many nodes there are where a climber stands. One step takes it up
+# two levels, or one if its tree ends there. At the top of its group's tree it
+# goes on as leaf number `tree` of the tree over all groups.
 CLIMB = """
-WITH RECURSIVE climb(row, key, step, tree, level, at, size, folded, nth, run) AS (
-    SELECT row, key, 0, if(size = 1, {top}, tree), 0, if(size = 1, tree, at), if(size = 1, {groups}, size), claimed, 0, hash
+WITH RECURSIVE climb(row, key, step, tree, level, at, size, folded, own, before, after, before_parent, after_parent) AS (
+    SELECT row, key, 0, if(size = 1, {top}, tree), 0, if(size = 1, tree, at), if(size = 1, {groups}, size), claimed, hash,
+        cast(NULL AS BINARY), cast(NULL AS BINARY), cast(NULL AS BINARY), cast(NULL AS BINARY)
     FROM {leaves}
     UNION ALL
     SELECT row, key, step + 1,
-        if(ends, {top}, tree), if(ends, 0, level + 1), if(ends, tree, at div {width}), if(ends, {groups}, (size + {width} - 1) div {width}),
-        unhex(sha2(concat(
-            lower(hex(substring(run, 1, 32 * nth))), lower(hex(folded)), lower(hex(substring(run, 32 * nth + 33)))), 256)),
-        if(tree = {top} AND level = 0, -1 - nth, nth), run
+        if(ends, {top}, tree), if(ends, 0, level + 2), if(ends, tree, at div {square}), if(ends, {groups}, (size + {square} - 1) div {square}),
+        if(before_parent IS NULL, parent, unhex(sha2(concat(lower(hex(before_parent)), lower(hex(parent)), lower(hex(after_parent))), 256))),
+        own, before, after, before_parent, after_parent
     FROM (
-        SELECT c.row, c.key, c.step, c.tree, c.level, c.at, c.size, c.folded, n.run,
-            cast(c.at % {width} AS INT) AS nth, c.size <= {width} AND c.tree != {top} AS ends
-        FROM climb c JOIN {runs} n ON c.tree = n.tree AND c.level = n.level AND c.at div {width} = n.at
+        SELECT *, unhex(sha2(concat(lower(hex(before)), lower(hex(folded)), lower(hex(after))), 256)) AS parent
+        FROM (
+            SELECT row, key, step, tree, level, at, size, folded, ends,
+                if(tree = {top} AND level = 0, substring(run, 32 * nth + 1, 32), NULL) AS own,
+                substring(run, 1, 32 * nth) AS before, substring(run, 32 * nth + 33) AS after,
+                if(size > {width}, substring(parents, 1, 32 * nth_parent), NULL) AS before_parent,
+                if(size > {width}, substring(parents, 32 * nth_parent + 33), NULL) AS after_parent
+            FROM (
+                SELECT c.row, c.key, c.step, c.tree, c.level, c.at, c.size, c.folded, n.parents,
+                    cast(c.at % {width} AS INT) AS nth, cast(c.at div {width} % {width} AS INT) AS nth_parent,
+                    substring(n.nodes, cast(32 * {width} * (c.at div {width} % {width}) AS INT) + 1, 32 * {width}) AS run,
+                    c.size <= {square} AND c.tree != {top} AS ends
+                FROM climb c JOIN {blocks} n ON c.tree = n.tree AND c.level = n.level AND c.at div {square} = n.at
+            )
+        )
     )
 )
-SELECT * FROM climb LIMIT ALL
+SELECT row, key, step, folded, own, before, after, before_parent, after_parent FROM climb LIMIT ALL
 """
 
 
@@ -92,6 +105,22 @@ def _grown(nodes: DataFrame, most: int, count: int) -> tuple[list[DataFrame], Da
     return runs, reduce(DataFrame.union, roots)
 
 
+def _paired(runs: DataFrame) -> DataFrame:
+    """Put every second level's runs into one row with the run of their parents.
+
+    runs: (tree, level, at, run). Returns (tree, level, at, nodes, parents):
+    `nodes` holds the digests of up to nine nodes of an even level, `parents`
+    those of their parents, if these are not the top themselves.
+    """
+    lower = F.col("level") % 2 == 0
+    block = F.when(lower, F.expr(f"at div {RUN}")).otherwise(F.col("at"))
+    members = F.array_sort(F.collect_list(F.when(lower, F.struct("at", "run"))))
+    blocks = runs.groupBy("tree", (F.col("level") - F.col("level") % 2).alias("level"), block.alias("at"))
+    blocks = blocks.agg(members.alias("members"), F.max(F.when(~lower, F.col("run"))).alias("parents"))
+    nodes = F.aggregate("members", F.lit(b""), lambda digests, m: F.concat(digests, m.run))
+    return cut(blocks.select("tree", "level", "at", nodes.alias("nodes"), "parents"))  # every step reads all levels
+
+
 def merkle_proofs(docs: DataFrame, recorded: Column, found: Column, key: str = "doc_id", group: str = "source") -> DataFrame:
     """Check every row against the dataset's Merkle root.
 
@@ -125,26 +154,24 @@ def merkle_proofs(docs: DataFrame, recorded: Column, found: Column, key: str = "
 
     # A dataset of one row has no runs.
     runs = reduce(DataFrame.union, [*lower, *upper] or [nodes.limit(0).selectExpr("tree", "0 AS level", "at", "size", "hash AS run")])
-    runs = cut(runs.select("tree", "level", "at", "run").repartition("tree", "level", "at"))  # every step reads all levels
-    steps = docs.sparkSession.sql(CLIMB, leaves=leaves, runs=runs, top=TOP, groups=count or 0, width=RUN)
+    steps = docs.sparkSession.sql(CLIMB, leaves=leaves, blocks=_paired(runs), top=TOP, groups=count or 0, width=RUN, square=RUN * RUN)
 
-    # nth is below zero at the step over the groups' roots, which shows the group's own.
-    nth = F.when(F.col("nth") < 0, -1 - F.col("nth")).otherwise(F.col("nth"))
     digest = lambda c: F.lower(F.hex(c))
-    part = lambda start, size: F.substring(F.col("run"), start, size)
-    beside = F.struct("step", part(F.lit(1), 32 * nth).alias("before"), part(32 * nth + 33, F.lit(32 * RUN)).alias("after"))
+    beside = F.struct("step", "before", "after", "before_parent", "after_parent")
     done = steps.groupBy("row", "key").agg(
-        F.max(F.when(F.col("step") == 0, F.col("run"))).alias("leaf"),
-        F.max(F.when(F.col("nth") < 0, F.substring(F.col("run"), 32 * nth + 1, F.lit(32)))).alias("subroot"),
+        F.max(F.when(F.col("step") == 0, F.col("own"))).alias("leaf"),
+        F.max(F.when(F.col("step") > 0, F.col("own"))).alias("subroot"),
         F.max(F.struct("step", "folded")).folded.alias("folded"),
-        F.array_sort(F.collect_list(F.when(F.col("step") > 0, beside))).alias("proof"),
+        F.array_sort(F.collect_list(F.when(F.col("step") > 0, beside))).alias("steps"),
     )
+    pair = lambda before, after: F.struct(digest(before).alias("before"), digest(after).alias("after"))
+    proof = F.flatten(F.transform("steps", lambda s: F.array(pair(s.before, s.after), pair(s.before_parent, s.after_parent))))
     return done.select(
         F.col("key").alias(key),
         digest("leaf").alias("leaf"),
         digest(F.coalesce("subroot", root)).alias("subroot"),
         digest(root).alias("root"),
-        F.transform("proof", lambda p: F.struct(digest(p.before).alias("before"), digest(p.after).alias("after"))).alias("proof"),
+        F.filter(proof, lambda p: p.before.isNotNull()).alias("proof"),
         digest("folded").alias("folded_root"),
         (F.col("folded") == root).alias("verified"),
     )
