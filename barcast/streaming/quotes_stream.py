@@ -15,12 +15,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.operators import bars as B
 from barcast.operators import features as FT
 from barcast.operators import quotes as Q
+from barcast.operators.point_in_time import arrival_period
 from barcast.plans import forecast as FC
 from barcast.plans.quote_history import merge_quotes
 from barcast.sources import landed_csv as L
@@ -106,6 +107,60 @@ def stream_quote_history(spark: SparkSession, root: str, max_files: int | None =
     return V.read_months(spark, f"{out}/history", HISTORY_SCHEMA).select(*Q.QUOTE_COLUMNS)
 
 
+def account_for_batch(batch: DataFrame, batch_id: int, months: list[str], out: str) -> None:
+    """Write what a merged batch did, by the quarter in which its quotes arrived.
+
+    The history as it was before the batch and after it are both kept, so a
+    batch replayed after a stop gets the same account.
+    """
+    spark = batch.sparkSession
+    before, after = (
+        V.read_months(spark, f"{out}/history", HISTORY_SCHEMA, months, before=version).select(*Q.QUOTE_COLUMNS)
+        for version in (batch_id, batch_id + 1)
+    )
+    key = ["series", "ts", "source"]
+    held = before.select(*key, F.struct(*Q.QUOTE_COLUMNS).alias("held"))
+    changed = after.withColumn("now", F.struct(*Q.QUOTE_COLUMNS)).join(held, key, "left").where(~F.col("now").eqNullSafe(F.col("held")))
+    quarter = arrival_period("quarter")
+    stored = changed.groupBy(quarter.alias("batch")).agg(
+        F.count_if(F.col("held").isNull()).alias("inserted"), F.count_if(F.col("held").isNotNull()).alias("replaced")
+    )
+    accepted = F.col("status") == "accepted"
+    landed = Q.validate_quotes(batch).groupBy(quarter.alias("batch")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~accepted).alias("quarantined"),
+        F.count_if(accepted & (F.to_date("ts") < quarter)).alias("late"),
+    )
+    account = landed.unionByName(stored, allowMissingColumns=True)
+    account.coalesce(1).write.mode("overwrite").parquet(f"{out}/accounts/merge={batch_id}")
+
+
+def stream_quote_history_batches(spark: SparkSession, root: str) -> DataFrame:
+    """How each quarter's arrivals changed the quote history.
+
+    The landed files are merged one by one, in the order in which they landed.
+    A row per quarter of arrival tells how many quotes came, were quarantined
+    or came after their own quarter, how many keys they added or replaced, and
+    how many the history then held. The monthly and month-to-date bars are kept
+    from the same files. A stop at any point changes none of these tables.
+    """
+    out = _stream_dir(spark, "quote_batches", root)
+
+    def handle(batch: DataFrame, bid: int):
+        batch = batch.persist()
+        account_for_batch(batch, bid, merge_quote_batch(batch, bid, out), out)
+        batch.unpersist()
+
+    _run(read_stream(spark, root, "quotes", 1), out, handle)
+    stream_monthly_bars(spark, root)
+    stream_partial_month_bars(spark, root)
+    counts = ["rows", "quarantined", "late", "inserted", "replaced"]
+    schema = "batch date, " + ", ".join(f"{c} bigint" for c in counts)
+    accounts = f"{out}/accounts"
+    found = spark.read.schema(schema).parquet(accounts) if store.path_exists(spark, accounts) else spark.createDataFrame([], schema)
+    quarters = found.groupBy("batch").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    return quarters.withColumn("history_rows", F.sum("inserted").over(Window.orderBy("batch")))  # a row per quarter
+
+
 def update_monthly_bars(spark: SparkSession, months: list[str], batch_id: int, out: str) -> None:
     """Recompute the bars of the given months from the history. A month left
     without a complete bar leaves the table."""

@@ -127,3 +127,23 @@ def test_live_forecast_stream_equals_batch(spark, odd, monkeypatch):
     stop_before_publishing(monkeypatch, "bars", 1, lambda: QS.stream_live_forecast(spark, root, max_files=1, rounds=5))
     streamed = QS.stream_live_forecast(spark, root, max_files=1, rounds=5)
     assert_frames_equal(streamed, batch.toPandas(), ["series"])
+
+
+def test_batches_are_accounted_for(spark, odd, monkeypatch, tmp_path):
+    recent = T.quotes(spark, odd).withColumn("quarter", F.trunc("received_at", "quarter")).where("received_at >= '2025-01-01'").persist()
+    quarters = [r[0] for r in recent.select("quarter").distinct().orderBy("quarter").collect()]
+    key, want, held = ["series", "ts", "source"], [], {}
+    for quarter in quarters:
+        mine = recent.where(F.col("quarter") == quarter).drop("quarter")
+        mine.coalesce(1).write.mode("append").parquet(f"{tmp_path}/quotes.parquet")
+        good = Q.accepted_quotes(mine)
+        rows = Q.upsert_quote_versions(recent.where(F.col("quarter") <= quarter)).collect()
+        now = {tuple(r[k] for k in key): str(r) for r in rows}
+        inserted, replaced = len(now.keys() - held.keys()), sum(now[k] != held[k] for k in held)
+        late = good.where(F.col("ts") < F.lit(quarter)).count()
+        want.append((quarter, mine.count(), mine.count() - good.count(), late, inserted, replaced, len(now)))
+        held = now
+    assert sum(w[3] for w in want) and sum(w[5] for w in want)
+    stop_before_publishing(monkeypatch, "history", 2, lambda: QS.stream_quote_history_batches(spark, str(tmp_path)))
+    for _ in range(2):  # running it again changes nothing
+        assert sorted(map(tuple, QS.stream_quote_history_batches(spark, str(tmp_path)).collect())) == want
