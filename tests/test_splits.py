@@ -66,6 +66,11 @@ def test_bootstrap_weights(spark):
         assert all(x["skipped"] == (0 not in want) for x in got)
 
 
+def test_bootstrap_draws_are_never_broadcast(spark):
+    samples = S.bootstrap_samples(rows(spark, {"a": 7, "b": 3}), b=6)
+    assert "BroadcastHashJoin" not in samples._jdf.queryExecution().executedPlan().toString()
+
+
 def test_prepared_rows_dedupe(spark):
     schema = ("series string, period date, hl_range_pct double, prev_hl_range_pct double, "
               "recovery_rate_pct double, prev_recovery_rate_pct double, body_ratio double, "
