@@ -66,8 +66,9 @@ def test_bootstrap_weights(spark):
         assert all(x["skipped"] == (0 not in want) for x in got)
 
 
-def test_bootstrap_draws_are_never_broadcast(spark):
-    samples = S.bootstrap_samples(rows(spark, {"a": 7, "b": 3}), b=6)
+def test_bootstrap_draws_are_never_broadcast(spark, tmp_path):
+    rows(spark, {"a": 7, "b": 3}).write.parquet(str(tmp_path / "rows"))
+    samples = S.bootstrap_samples(spark.read.parquet(str(tmp_path / "rows")), b=6)
     assert "BroadcastHashJoin" not in samples._jdf.queryExecution().executedPlan().toString()
 
 
