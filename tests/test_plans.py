@@ -4,7 +4,9 @@ cartesian products and no Python evaluation on the quote path."""
 import datetime as dt
 import re
 
+from barcast.operators import quotes as Q
 from barcast.plans import daily, features, forecast
+from barcast.sources import tables as T
 
 
 def plan_text(df, capsys):
@@ -41,3 +43,9 @@ def test_no_cartesian_products(spark, sf001, capsys):
                forecast.nowcast_features(spark, sf001)):
         text = plan_text(df, capsys)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_version_merge_sorts_the_feed_once(spark, sf001):
+    merged = Q.upsert_quote_versions(T.quotes(spark, sf001))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
