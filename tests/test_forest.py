@@ -40,3 +40,20 @@ def test_forest_learns_votes_and_survives_saving(spark, tmp_path, rows_per_task,
     model.save(str(tmp_path / "forest"))
     again = ForestModel.load(spark, str(tmp_path / "forest")).transform(rows.where("n >= 400")).select("n", "prediction").toPandas()
     assert dict(zip(again["n"], again["prediction"])) == pytest.approx(dict(zip(scored["n"], scored["prediction"])))
+
+
+def test_folds_share_one_job_and_predict_as_a_fit_per_fold(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    data = [(i, float(a), float(b), int(a + b > 0), f, float((i + f) % 3)) for i, (a, b) in enumerate(rng.normal(size=(90, 2))) for f in (1, 2)]
+    rows = spark.createDataFrame(data, "id long, a double, b double, up int, fold int, w double")
+    forest = Forest("up", trees=7, weight="w")
+    expected = {}
+    for f in (1, 2):
+        own = rows.where(F.col("fold") == f)
+        scored = forest.fit(own.where("w > 0"), ["a", "b"]).transform(own.where("w = 0"))
+        expected |= {(r["id"], f): int(r["prediction"]) for r in scored.collect()}
+    split = Forest("up", trees=7, weight="w", rows_per_task=10).predict_folds(rows, ["a", "b"], "fold", F.xxhash64(*rows.columns))
+    assert {(r["id"], r["fold"]) for r in split.collect()} == set(expected)
+    monkeypatch.setattr(Forest, "fit", None)  # no fold needs a fit of its own
+    found = forest.predict_folds(rows, ["a", "b"], "fold", F.xxhash64(*rows.columns))
+    assert {(r["id"], r["fold"]): r["prediction"] for r in found.collect()} == expected
