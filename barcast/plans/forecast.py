@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +85,7 @@ def fit_monthly_models(tables: MonthlyTables, rounds: int = 100):
     names = ("return_holdout", "return_refit", "direction_holdout", "direction_refit")
     paths = {n: store.version_path(tables.spark, f"models/monthly_{n}", version) for n in names}
     if all(store.is_saved_model(tables.spark, p) for p in paths.values()):
-        models = {n: PipelineModel.load(p) for n, p in paths.items()}
+        models = {n: MO.BoostedModel.load(tables.spark, p) for n, p in paths.items()}
     else:
         models = run_all({
             "return_holdout": lambda: MO.fit(ret_train, ret_cols, MO.boosted_regressor("next_return_pct", rounds)),
