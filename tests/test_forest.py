@@ -60,6 +60,6 @@ def test_folds_share_one_job_and_predict_as_a_fit_per_fold(spark, monkeypatch):
 
 
 def test_tree_without_seed_sees_every_row_and_input(spark):
-    rows = spark.createDataFrame([(i % 20, i // 20, (i % 20 + i // 20) % 2) for i in range(400)], "a int, b int, y int")
+    rows = spark.createDataFrame([(i % 20, i // 20, int(i % 20 > i // 20)) for i in range(400)], "a int, b int, y int")
     model = Forest("y", trees=1, seed=None).fit(rows, ["a", "b"])
     assert model.transform(rows).where("prediction != y").isEmpty()
