@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.operators.forest import Forest, ForestModel, _leaf_values, grow
+from barcast.operators.forest import BINS, Forest, ForestModel, _best_cut, _leaf_values, _node_cuts, grow
 
 INPUTS = ("a", "b", "c")
 
@@ -24,6 +24,18 @@ def test_tree_fits_all_rows_that_bins_tell_apart():
     assert np.allclose(_leaf_values(nodes, x), y)
 
 
+def test_nodes_of_few_rows_are_cut_as_if_all_bins_were_searched():
+    rng = np.random.default_rng(2)
+    own = np.repeat(np.arange(200), rng.integers(1, 9, 200))
+    cell = own * BINS + rng.integers(0, BINS, len(own))
+    w, y = rng.integers(1, 4, len(own)).astype(float), rng.normal(size=len(own))
+    gain, cut = _best_cut(*(np.bincount(cell, v, 200 * BINS).reshape(-1, BINS) for v in (w, w * y)))
+    found_gain, found_cut = _node_cuts(cell, w, w * y, 200, 8)
+    split = np.isfinite(gain)
+    assert 0 < split.sum() < 200
+    assert np.array_equal(found_gain, gain) and np.array_equal(found_cut[split], cut[split])
+
+
 @pytest.mark.parametrize("rows_per_task, classes", [(1_000_000, True), (150, False)])
 def test_forest_learns_votes_and_survives_saving(spark, tmp_path, rows_per_task, classes):
     rows = made_up(spark)
